@@ -109,29 +109,45 @@ def company_nav_by_ownership_all_prior(
     """Method 1 in its literal form: every valuation paired with every
     ownership day of its fund on or before the valuation date.
 
-    The pairs are generated per valuation as the day range from the fund's
-    first commitment to ``min(valuation_date, last commitment)`` — no
-    inequality join — and each day's share comes from an equi-join with the
-    ownership days on (fund, day)."""
+    The set of prior ownership days depends only on (fund, valuation date),
+    so it is generated once per distinct pair — the day range from the
+    fund's first commitment to ``min(valuation_date, last commitment)``, no
+    inequality join — and takes each day's share from an equi-join with the
+    ownership days. Only then is it joined to the valuations on (fund,
+    date). Both joins are hinted as shuffle joins: the exploded sides are
+    far larger than their plan-time size estimates."""
     bounds = steps.groupBy("fund_name").agg(
         F.min("step_date").alias("first_day"), F.max("upto").alias("last_day")
     )
-    pairs = valuations.join(bounds, "fund_name").filter(
+    dates = valuations.select("fund_name", "valuation_date").distinct()
+    prior_days = dates.join(bounds, "fund_name").filter(
         F.col("valuation_date") >= F.col("first_day")
     ).select(
-        "fund_name", "company_id", "company_name", "valuation_date", "valuation_amount",
-        F.explode(
-            F.sequence("first_day", F.least("valuation_date", "last_day"))
-        ).alias("asof_date"),
+        "fund_name",
+        "valuation_date",
+        F.explode(F.sequence("first_day", F.least("valuation_date", "last_day"))).alias("asof_date"),
     )
-    daily = fund_ownership(steps)
-    rows = pairs.join(daily, ["fund_name", "asof_date"]).select(
+    daily = fund_ownership(steps).hint("shuffle_hash")
+    prior = prior_days.join(daily, ["fund_name", "asof_date"])
+    rows = valuations.hint("shuffle_hash").join(prior, ["fund_name", "valuation_date"]).select(
         "fund_name", "company_id", "company_name",
         F.col("valuation_date").alias("nav_date"), "asof_date",
         cap(F.col("ownership_pct"), limit).alias("ownership_pct"),
         "valuation_amount",
     ).withColumn("company_nav", _times(F.col("valuation_amount"), F.col("ownership_pct")))
-    rows = flag_latest(_keys(rows, dim_funds, True), ["fund_name", "company_id"], "nav_date", "is_current_company")
+    # The latest nav_date of a holding is its latest valuation date that has
+    # prior ownership; it is computed on the valuations before the pairs
+    # multiply them.
+    latest = (
+        valuations.join(bounds, "fund_name")
+        .filter(F.col("valuation_date") >= F.col("first_day"))
+        .groupBy("fund_name", "company_id")
+        .agg(F.max("valuation_date").alias("_latest"))
+    )
+    rows = rows.join(latest, ["fund_name", "company_id"]).withColumn(
+        "is_current_company", F.coalesce(F.col("nav_date") == F.col("_latest"), F.lit(False))
+    ).drop("_latest")
+    rows = _keys(rows, dim_funds, True)
     return rows.select(
         "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
         "nav_date", "asof_date", "ownership_pct", "valuation_amount", "company_nav",

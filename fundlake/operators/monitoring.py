@@ -62,26 +62,37 @@ def repeated_rows(raw: DataFrame, table: str, arrival: str = "received_at") -> D
     )
 
 
-def column_profile(raw: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Per column: row count, NULL count and approximate distinct count
-    (HyperLogLog++ with relative standard deviation ``rsd``), all in one
-    aggregation pass over the table."""
-    stats = raw.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).cast("long").alias(f"_n_{i}") for i, c in enumerate(raw.columns)],
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"_d_{i}") for i, c in enumerate(raw.columns)],
+def column_profile(raw: DataFrame, table: str, lg_k: int = 14) -> DataFrame:
+    """Per column: row count, NULL count and approximate distinct count of
+    the non-NULL values (a DataSketches HLL sketch with 2^lg_k buckets;
+    14 gives a relative standard error near 0.8%, far inside 5%).
+
+    Rows are unpivoted to (column, 64-bit hash of the value) and aggregated
+    by column, so each task keeps one sketch per column and merges them
+    map-side; hashing the typed value avoids rendering every cell as text.
+    The sketch is a single binary aggregation buffer, so a precise sketch
+    costs no code-generation time."""
+    cells = raw.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"),
+                    )
+                    for c in raw.columns
+                ]
+            )
+        ).alias("cell")
+    ).select("cell.*")
+    stats = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("h").isNull()).cast("long").alias("null_rows"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_k)), F.lit(0))
+        .cast("long")
+        .alias("approx_distinct"),
     )
-    entries = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_n_{i}").alias("null_rows"),
-            F.col(f"_d_{i}").cast("long").alias("approx_distinct"),
-        )
-        for i, c in enumerate(raw.columns)
-    ]
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return stats.select(F.lit(table).alias("table_name"), "column_name", "rows", "null_rows", "approx_distinct")
 
 
 def daily_arrivals(raw: DataFrame, extract: str) -> DataFrame:

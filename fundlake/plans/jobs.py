@@ -346,8 +346,11 @@ def company_attribute_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
     raw_c = _raw_companies(spark, root)
+    store = warehouse.TableStore(spark, new_work_dir(spark, "data_tests"))
     rel = warehouse.relations(spark, _raw_funds(spark, root), raw_c,
-                              read_table(spark, root, "holidays"), AS_OF)
+                              read_table(spark, root, "holidays"), AS_OF, keep=store)
+    for name in ("fact_company_nav_over_time_m_one", "fact_company_nav_over_time_m_two", "fact_company_nav_all"):
+        rel[name] = store(name, rel[name])
     report = quality.run_checks(rel, data_tests.declared_checks())
     return report.unionByName(data_tests.duplicate_name_report(raw_c))
 
