@@ -114,8 +114,13 @@ def attach_key(
 
 def flag_latest(df: DataFrame, keys: list[str], date: str, name: str) -> DataFrame:
     """``name`` is true on every row whose ``date`` is the latest of its
-    ``keys`` group; a NULL date compares false. The window is partitioned
-    by the holding keys, so partitions are bounded by the dates of one
-    holding."""
+    ``keys`` group; a NULL date compares false.
+
+    The rows are hash-partitioned on all of ``keys`` first. Without that,
+    Spark would accept an input already partitioned on a prefix of the keys
+    (say, the fund alone) and put a whole large fund into one task; with it
+    each window partition holds the dates of one holding."""
     w = Window.partitionBy(*keys)
-    return df.withColumn(name, F.coalesce(F.col(date) == F.max(date).over(w), F.lit(False)))
+    return df.repartition(*keys).withColumn(
+        name, F.coalesce(F.col(date) == F.max(date).over(w), F.lit(False))
+    )

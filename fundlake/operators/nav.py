@@ -19,10 +19,52 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.keys import CALENDAR_END, calendar_date_key, surrogate_key
 from fundlake.functions.money import MONEY_TOTAL
+from fundlake.functions.text import entity_name, is_blank
+from fundlake.operators.staging import FLOW_TYPES
 
 _RUN = (Window.unboundedPreceding, Window.currentRow)
 
 
+def fund_event_days(staged: DataFrame) -> DataFrame:
+    """One row per (fund, day) with a valuation or a flow, in one pass.
+
+    A single grouped aggregate over the staged ledger picks the day's
+    valuation (highest index, then higher amount, NULL last) and sums its
+    flows, so the ledger is scanned once and shuffled once (after map-side
+    combining) instead of building valuations and flows separately and
+    joining them. Columns: fund_name, nav_date, is_valuation,
+    valuation_amount, net_flow (NULL on days without flows)."""
+    t = F.col("transaction_type")
+    rows = staged.filter(
+        t.isin("VALUATION", *FLOW_TYPES) & F.col("transaction_date").isNotNull() & ~is_blank("fund_name")
+    )
+    is_val = t == "VALUATION"
+    is_flow = t.isin(*FLOW_TYPES)
+    idx, amt = F.col("transaction_index"), F.col("transaction_amount")
+    rank = F.struct(
+        F.when(idx.isNull(), 1).otherwise(0).alias("k1"),
+        (-idx).alias("k2"),
+        F.when(amt.isNull(), 1).otherwise(0).alias("k3"),
+        (-amt).alias("k4"),
+        amt.alias("amount"),
+    )
+    days = rows.groupBy(
+        entity_name("fund_name").alias("fund_name"), F.col("transaction_date").alias("nav_date")
+    ).agg(
+        F.min(F.when(is_val, rank)).alias("best"),
+        F.count_if(is_val).alias("valuations"),
+        F.count_if(is_flow).alias("flows"),
+        F.sum(F.when(is_flow, amt)).alias("flow_sum"),
+    )
+    return days.select(
+        "fund_name",
+        "nav_date",
+        F.when(F.col("valuations") > 0, F.lit(True)).alias("is_valuation"),
+        F.col("best.amount").alias("valuation_amount"),
+        F.when(F.col("flows") > 0, F.coalesce(F.col("flow_sum"), F.lit(0)).cast(MONEY_TOTAL)).alias("net_flow"),
+    )
+
+
 def nav_event_series(
     valuations: DataFrame,
     flows: DataFrame,
@@ -30,11 +72,12 @@ def nav_event_series(
     same_day_flows: bool = True,
 ) -> DataFrame:
     """NAV on every fund day with a valuation or a flow row, from the fund's
-    first valuation through ``end``.
+    first valuation through ``end``, from separately built valuations
+    (fund_name, valuation_date, valuation_amount) and daily net flows
+    (fund_name, flow_date, net_flow).
 
     Columns: fund_name, nav_date, valuation_date_anchor, valuation_amount,
     flows_cum_from_anchor, nav."""
-    end_date = F.lit(end).cast("date")
     v = valuations.select(
         "fund_name",
         F.col("valuation_date").alias("nav_date"),
@@ -42,8 +85,21 @@ def nav_event_series(
         "valuation_amount",
     )
     f = flows.select("fund_name", F.col("flow_date").alias("nav_date"), "net_flow")
-    days = v.join(f, ["fund_name", "nav_date"], "full").filter(F.col("nav_date") <= end_date)
+    days = v.join(f, ["fund_name", "nav_date"], "full")
+    return series_from_days(days, end, same_day_flows)
+
 
+def nav_series_from_ledger(staged: DataFrame, end: str = CALENDAR_END, same_day_flows: bool = True) -> DataFrame:
+    """:func:`nav_event_series` straight from the staged fund ledger, using
+    the one-pass :func:`fund_event_days`."""
+    return series_from_days(fund_event_days(staged), end, same_day_flows)
+
+
+def series_from_days(days: DataFrame, end: str = CALENDAR_END, same_day_flows: bool = True) -> DataFrame:
+    """The NAV event series from per-day rows (fund_name, nav_date,
+    is_valuation, valuation_amount, net_flow)."""
+    end_date = F.lit(end).cast("date")
+    days = days.filter(F.col("nav_date") <= end_date)
     by_fund = Window.partitionBy("fund_name").orderBy("nav_date").rowsBetween(*_RUN)
     # Carry the latest (date, amount) forward as one struct so a NULL amount
     # is carried as NULL rather than replaced by an older valuation's.

@@ -39,7 +39,7 @@ def refresh_fund_nav(published: DataFrame, all_raw: DataFrame, new_raw: DataFram
         entity_name(staged["fund_name"]) == F.col("_fund"),
         "left_semi",
     )
-    series = nav.nav_event_series(valuations.fund_valuations(staged), flows.daily_net_flows(staged))
+    series = nav.nav_series_from_ledger(staged)
     recomputed = nav.fund_nav(series)
     kept = published.join(touched, "fund_name", "left_anti").select(*recomputed.columns)
     return kept.unionByName(recomputed)

@@ -23,9 +23,4 @@ def staged_companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nav_series(spark: SparkSession, root: str, same_day_flows: bool = True) -> DataFrame:
-    staged = staged_funds(spark, root)
-    return nav.nav_event_series(
-        valuations.fund_valuations(staged),
-        flows.daily_net_flows(staged),
-        same_day_flows=same_day_flows,
-    )
+    return nav.nav_series_from_ledger(staged_funds(spark, root), same_day_flows=same_day_flows)

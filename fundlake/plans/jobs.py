@@ -183,7 +183,7 @@ class _CompanyInputs:
         )
         self.dim_funds = dimensions.dim_funds(funds)
         self.dim_company = dimensions.dim_company(self.companies)
-        series = nav.nav_event_series(valuations.fund_valuations(funds), flows.daily_net_flows(funds))
+        series = nav.nav_series_from_ledger(funds)
         self.fund_nav = nav.fund_nav(series)
         self.series = series
 
@@ -435,10 +435,7 @@ def refresh_fund_nav_incremental(spark: SparkSession, root: str) -> DataFrame:
     after = raw.filter(F.col("received_at") >= cutoff)
     work = new_work_dir(spark, "fund_nav")
     published_path = write_table(
-        nav.fund_nav(nav.nav_event_series(
-            valuations.fund_valuations(staging.stage_fund_events(before)),
-            flows.daily_net_flows(staging.stage_fund_events(before)),
-        )),
+        nav.fund_nav(nav.nav_series_from_ledger(staging.stage_fund_events(before))),
         os.path.join(work, "published"),
     )
     refreshed = incremental.refresh_fund_nav(spark.read.parquet(published_path), raw, after)

@@ -142,7 +142,7 @@ def fund_nav_table(root: str, buckets: int = DEFAULT_BUCKETS) -> BucketedStateTa
         return [entity_name("fund_name")]
 
     def compute(history: DataFrame) -> DataFrame:
-        series = nav.nav_event_series(valuations.fund_valuations(history), flows.daily_net_flows(history))
+        series = nav.nav_series_from_ledger(history)
         return nav.fund_nav(series).withColumn("bucket", _bucket([F.col("fund_name")], buckets))
 
     return BucketedStateTable(root, prepare, keys, compute, buckets)
