@@ -129,25 +129,22 @@ def company_nav_by_ownership_all_prior(
     )
     daily = fund_ownership(steps).hint("shuffle_hash")
     prior = prior_days.join(daily, ["fund_name", "asof_date"])
-    rows = valuations.hint("shuffle_hash").join(prior, ["fund_name", "valuation_date"]).select(
-        "fund_name", "company_id", "company_name",
-        F.col("valuation_date").alias("nav_date"), "asof_date",
+    # Everything that depends on the valuation alone (keys, the current
+    # flag) is computed on the valuations, before the pairs multiply them.
+    kept = valuations.join(bounds, "fund_name").filter(F.col("valuation_date") >= F.col("first_day"))
+    latest = kept.groupBy("fund_name", "company_id").agg(F.max("valuation_date").alias("_latest"))
+    keyed = _keys(
+        kept.join(latest, ["fund_name", "company_id"]).withColumn("nav_date", F.col("valuation_date")),
+        dim_funds,
+        True,
+    ).withColumn("is_current_company", F.coalesce(F.col("valuation_date") == F.col("_latest"), F.lit(False)))
+    rows = keyed.hint("shuffle_hash").join(prior, ["fund_name", "valuation_date"]).select(
+        "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
+        "nav_date", "asof_date",
         cap(F.col("ownership_pct"), limit).alias("ownership_pct"),
         "valuation_amount",
+        "is_current_company",
     ).withColumn("company_nav", _times(F.col("valuation_amount"), F.col("ownership_pct")))
-    # The latest nav_date of a holding is its latest valuation date that has
-    # prior ownership; it is computed on the valuations before the pairs
-    # multiply them.
-    latest = (
-        valuations.join(bounds, "fund_name")
-        .filter(F.col("valuation_date") >= F.col("first_day"))
-        .groupBy("fund_name", "company_id")
-        .agg(F.max("valuation_date").alias("_latest"))
-    )
-    rows = rows.join(latest, ["fund_name", "company_id"]).withColumn(
-        "is_current_company", F.coalesce(F.col("nav_date") == F.col("_latest"), F.lit(False))
-    ).drop("_latest")
-    rows = _keys(rows, dim_funds, True)
     return rows.select(
         "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
         "nav_date", "asof_date", "ownership_pct", "valuation_amount", "company_nav",

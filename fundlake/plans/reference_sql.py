@@ -345,6 +345,19 @@ COMPANY_NAV_BY_OWNERSHIP_SQL = _with(*_COMPANY_CTES, _ASOF_OWN_CTE, _M1_CTE) + "
   nav_date_key, fund_name, company_id, company_name, nav_date, ownership_pct, valuation_amount, company_nav,
   is_current_company FROM m1_fact"""
 
+COMPANY_NAV_BY_OWNERSHIP_ALL_PRIOR_SQL = _with(*_COMPANY_CTES) + f"""SELECT *,
+  coalesce(nav_date = max(nav_date) OVER (PARTITION BY fund_name, company_id), false) AS is_current_company
+FROM (
+  SELECT coalesce(df.fund_key, '_UNKNOWN') AS fund_key, md5(v.company_id) AS company_key,
+         {_key('v.valuation_date')} AS nav_date_key, v.fund_name, v.company_id, v.company_name,
+         v.valuation_date AS nav_date, o.asof_date,
+         CASE WHEN o.ownership_pct > 1 THEN CAST(1 AS DECIMAL(19,10)) ELSE o.ownership_pct END AS ownership_pct,
+         v.valuation_amount,
+         {_cents('v.valuation_amount * CASE WHEN o.ownership_pct > 1 THEN CAST(1 AS DECIMAL(19,10)) ELSE o.ownership_pct END')}
+           AS company_nav
+  FROM company_vals v JOIN ownership o ON o.fund_name = v.fund_name AND o.asof_date <= v.valuation_date
+  LEFT JOIN dim_funds df ON df.fund_name = v.fund_name AND df.fund_key <> '_UNKNOWN')"""
+
 FUND_SCALE_FACTORS_SQL = _with(*_COMPANY_CTES) + "SELECT * FROM scale"
 
 COMPANY_NAV_BY_ALLOCATION_SQL = _with(*_COMPANY_CTES, _M2_CTE) + "SELECT * FROM m2_fact"
@@ -635,6 +648,7 @@ ALL = {
     "dim_date_with_holidays": DIM_DATE_WITH_HOLIDAYS_SQL,
     "business_day_calendar_numbering": BUSINESS_DAY_CALENDAR_NUMBERING_SQL,
     "company_nav_by_ownership": COMPANY_NAV_BY_OWNERSHIP_SQL,
+    "company_nav_by_ownership_all_prior": COMPANY_NAV_BY_OWNERSHIP_ALL_PRIOR_SQL,
     "fund_scale_factors": FUND_SCALE_FACTORS_SQL,
     "company_nav_by_allocation": COMPANY_NAV_BY_ALLOCATION_SQL,
     "company_nav_comparison": COMPANY_NAV_COMPARISON_SQL,

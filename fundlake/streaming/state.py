@@ -26,7 +26,7 @@ from fundlake.operators import flows, nav, valuations
 from fundlake.operators.staging import stage_company_events, stage_fund_events
 from fundlake.streaming.sources import run_to_completion
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
 
 
 def _bucket(cols: list[Column], buckets: int) -> Column:

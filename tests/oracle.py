@@ -1,13 +1,15 @@
-"""Compare a Spark job with its reference SQL run by DuckDB."""
+"""Compare a Spark job with its reference SQL run by DuckDB.
+
+Both results are brought into DuckDB as Arrow tables and compared as row
+multisets with ``EXCEPT ALL`` in both directions; doubles are rounded to six
+places first."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import os
-from collections import Counter
 
 import duckdb
+import pyarrow as pa
 
 TABLES = ("fund_transactions", "company_transactions", "extract_lines", "holidays", "country_aliases")
 
@@ -22,49 +24,37 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
-    if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def _key(v):
-    return (v is None, str(type(v)), str(v))
-
-
-def rows_of_spark(df, cols):
-    return Counter(tuple(norm(r[c]) for c in cols) for r in df.collect())
-
-
-def rows_of_duck(con, sql, cols):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in cols]
-    return Counter(tuple(norm(r[i]) for i in idx) for r in rel.fetchall())
+def _select(table: pa.Table, cols: list[str]) -> str:
+    out = []
+    for c in cols:
+        t = table.schema.field(c).type
+        q = f'"{c}"'
+        out.append(f"round({q}, 6) AS {q}" if pa.types.is_floating(t) else q)
+    return ", ".join(out)
 
 
 def compare(df, con, sql, max_diff: int = 5):
     """Return a list of differences (empty when the row multisets agree)."""
     cols = df.columns
-    duck_cols = con.sql(sql).columns
-    missing = [c for c in cols if c not in duck_cols]
+    want = con.sql(sql).to_arrow_table()
+    missing = [c for c in cols if c not in want.column_names]
     if missing:
         return [f"columns missing from SQL: {missing}"]
-    a = rows_of_spark(df, cols)
-    b = rows_of_duck(con, sql, cols)
-    if a == b:
+    got = df.select(*cols).toArrow()
+    want = want.select(cols)
+    con.register("_spark_rows", got)
+    con.register("_sql_rows", want)
+    try:
+        a = f"SELECT {_select(got, cols)} FROM _spark_rows"
+        b = f"SELECT {_select(want, cols)} FROM _sql_rows"
+        only_a = con.sql(f"{a} EXCEPT ALL {b}").limit(max_diff).fetchall()
+        only_b = con.sql(f"{b} EXCEPT ALL {a}").limit(max_diff).fetchall()
+    finally:
+        con.unregister("_spark_rows")
+        con.unregister("_sql_rows")
+    if not only_a and not only_b:
         return []
-    only_a = sorted((a - b).elements(), key=lambda r: tuple(map(_key, r)))
-    only_b = sorted((b - a).elements(), key=lambda r: tuple(map(_key, r)))
-    out = [f"spark rows={sum(a.values())} sql rows={sum(b.values())}"]
-    out += [f"spark only: {r}" for r in only_a[:max_diff]]
-    out += [f"sql only:   {r}" for r in only_b[:max_diff]]
+    out = [f"spark rows={got.num_rows} sql rows={want.num_rows}"]
+    out += [f"spark only: {r}" for r in only_a]
+    out += [f"sql only:   {r}" for r in only_b]
     return out

@@ -12,7 +12,7 @@ from tests import oracle
 NAMES = sorted(reference_sql.ALL)
 # Dense per-day outputs are large on the odd tables; they are covered on
 # the small scale factor.
-DENSE = {"fund_nav_daily", "fund_nav_daily_next_day_flows"}
+DENSE = {"fund_nav_daily", "fund_nav_daily_next_day_flows", "company_nav_by_ownership_all_prior"}
 
 
 @pytest.fixture(scope="module")
