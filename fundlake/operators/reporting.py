@@ -141,3 +141,50 @@ def conform_values(counted: DataFrame, column: str, aliases: DataFrame) -> DataF
         matched.alias("matched"),
         *[c for c in counted.columns if c != column],
     )
+
+
+def fund_performance_multiples(staged_funds: DataFrame, nav_as_of: DataFrame, report_date: str) -> DataFrame:
+    """Investor performance multiples per fund on ``report_date``.
+
+    committed, paid_in (calls) and distributed (distributions, turned
+    positive: the extracts deliver them as negative amounts) are summed over
+    events dated on or before the report date; nav is the fund's NAV that
+    day. unfunded = committed - paid_in; DPI = distributed / paid_in,
+    RVPI = nav / paid_in, TVPI = (distributed + nav) / paid_in, each to 10
+    places and NULL when paid_in is 0 or a part is NULL. One grouped pass
+    over the ledger, then a join with the per-fund NAV (one row per fund)."""
+    from fundlake.functions.money import ratio
+    from fundlake.functions.text import entity_name, is_blank
+
+    t = F.col("transaction_type")
+    amt = F.col("transaction_amount")
+    rd = F.lit(report_date).cast("date")
+    rows = staged_funds.filter(
+        ~is_blank("fund_name")
+        & F.col("transaction_date").isNotNull()
+        & (F.col("transaction_date") <= rd)
+        & t.isin("COMMITMENT", "CALL", "DISTRIBUTION", "VALUATION")
+    )
+
+    def total(kind: str):
+        return F.coalesce(F.sum(F.when(t == kind, amt)), F.lit(0)).cast(MONEY_TOTAL)
+
+    sums = rows.groupBy(entity_name("fund_name").alias("fund_name")).agg(
+        total("COMMITMENT").alias("committed"),
+        total("CALL").alias("paid_in"),
+        (-total("DISTRIBUTION")).cast(MONEY_TOTAL).alias("distributed"),
+    )
+    out = sums.join(nav_as_of.select("fund_name", "nav"), "fund_name", "left")
+    paid = F.col("paid_in")
+    return out.select(
+        "fund_name",
+        rd.alias("report_date"),
+        "committed",
+        "paid_in",
+        (F.col("committed") - paid).cast("decimal(29,2)").alias("unfunded"),
+        "distributed",
+        "nav",
+        ratio(F.col("distributed"), paid).alias("dpi"),
+        ratio(F.col("nav"), paid).alias("rvpi"),
+        ratio(F.col("distributed") + F.col("nav"), paid).alias("tvpi"),
+    )

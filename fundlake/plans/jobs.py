@@ -492,3 +492,11 @@ def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
     sink = os.path.join(work, "counts")
     arrivals.run_arrival_counts(arrivals.arrival_counts(rows), sink, os.path.join(work, "checkpoint"))
     return spark.read.parquet(sink)
+
+
+# -- investor reporting ------------------------------------------------------
+
+def fund_performance_multiples(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.fund_performance_multiples(
+        staged_funds(spark, root), nav.fund_nav_as_of(nav_series(spark, root), REPORT_DATE), REPORT_DATE
+    )

@@ -619,6 +619,23 @@ FROM staged_company s
 LEFT JOIN dim_funds d ON d.fund_name = upper(s.fund_name) AND s.fund_name <> '' AND d.fund_key <> '_UNKNOWN'
 LEFT JOIN dim_company c ON c.company_id = upper(s.company_id) AND s.company_id <> '' AND c.company_key <> '_UNKNOWN'"""
 
+FUND_PERFORMANCE_MULTIPLES_SQL = _with(*_NAV_CTES, _daily_nav_cte()) + f"""SELECT s.fund_name,
+  DATE '2025-12-31' AS report_date, s.committed, s.paid_in, CAST(s.committed - s.paid_in AS DECIMAL(29,2)) AS unfunded,
+  s.distributed, n.nav,
+  {_ratio('s.distributed', 's.paid_in')} AS dpi,
+  {_ratio('n.nav', 's.paid_in')} AS rvpi,
+  {_ratio('s.distributed + n.nav', 's.paid_in')} AS tvpi
+FROM (SELECT upper(fund_name) AS fund_name,
+        CAST(coalesce(sum(CASE WHEN transaction_type = 'COMMITMENT' THEN transaction_amount END), 0) AS DECIMAL(28,2)) AS committed,
+        CAST(coalesce(sum(CASE WHEN transaction_type = 'CALL' THEN transaction_amount END), 0) AS DECIMAL(28,2)) AS paid_in,
+        CAST(-coalesce(sum(CASE WHEN transaction_type = 'DISTRIBUTION' THEN transaction_amount END), 0) AS DECIMAL(28,2)) AS distributed
+      FROM staged_fund
+      WHERE fund_name IS NOT NULL AND fund_name <> '' AND transaction_date IS NOT NULL
+        AND transaction_date <= DATE '2025-12-31'
+        AND transaction_type IN ('COMMITMENT', 'CALL', 'DISTRIBUTION', 'VALUATION')
+      GROUP BY 1) s
+LEFT JOIN daily_nav n ON n.fund_name = s.fund_name AND n.nav_date = DATE '2025-12-31'"""
+
 # Query name -> reference SQL.
 ALL = {
     "stage_fund_events": STAGE_FUND_EVENTS_SQL,
@@ -680,4 +697,5 @@ ALL = {
     "stream_company_valuations": COMPANY_VALUATIONS_SQL,
     "stream_fund_nav": FUND_NAV_SQL,
     "refresh_fund_nav_incremental": FUND_NAV_SQL,
+    "fund_performance_multiples": FUND_PERFORMANCE_MULTIPLES_SQL,
 }
