@@ -1,41 +1,53 @@
 """Stream-maintained tables: deduplicated company valuations and the
 published fund NAV.
 
-Layout under a table root:
+Arriving rows are kept in a *ledger* partitioned by ``slice`` — a hash
+bucket of the entity plus the year (or month) of the transaction date — and by
+micro-batch. Each micro-batch:
 
-* ``ledger/``  arriving rows, partitioned by ``bucket`` and ``batch``
-* ``table/``   the maintained table, partitioned by ``bucket``
+1. writes its rows into ``ledger/slice=*/batch=<id>`` with dynamic partition
+   overwrite, so a replayed batch replaces exactly its own files;
+2. recomputes only the slices it touched from the ledger (partition
+   pruning reads just those slices) and replaces them in the derived tables.
 
-A micro-batch writes its rows into ``ledger/bucket=*/batch=<id>`` (dynamic
-partition overwrite, so a replayed batch replaces itself) and recomputes the
-buckets it touched from the ledger, replacing those partitions of the table.
-Funds or holdings outside the touched buckets keep their rows untouched.
-The number of buckets bounds the work of one batch to the touched share of
-the history; it is a parameter to size for the cluster."""
+Work per batch therefore follows the slices it touched, not the whole
+history, even when one fund holds a large share of all rows: a late row
+re-reads one period (a year by default) of one bucket. The fund NAV needs a fund's whole
+history, so it is rebuilt from day-level rows (one per fund and day), kept
+per slice, for the touched buckets only."""
 
 from __future__ import annotations
 
 import os
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import entity_name, is_blank
-from fundlake.operators import flows, nav, valuations
+from fundlake.operators import nav, valuations
 from fundlake.operators.staging import stage_company_events, stage_fund_events
 from fundlake.streaming.sources import run_to_completion
 
-DEFAULT_BUCKETS = 32
+# Defaults sized for a small deployment; a large one raises the bucket count
+# and may slice by month ("yyyyMM") instead of year.
+DEFAULT_BUCKETS = 8
+DEFAULT_PERIOD = "yyyy"
 
 
-def _bucket(cols: list[Column], buckets: int) -> Column:
+def bucket_of(cols: list[Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
+def slice_of(bucket: Column, day: Column, period: str = DEFAULT_PERIOD) -> Column:
+    """Partition label ``<bucket>-<period>`` of an entity bucket and a day."""
+    return F.format_string("%d-%s", bucket, F.date_format(day, period))
+
+
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions present in ``df``, one file per partition."""
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -49,47 +61,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-class BucketedStateTable:
-    """A table recomputed per touched bucket from a bucketed ledger."""
+class _Maintained:
+    """Shared mechanics: a sliced ledger, a result table and a stream runner."""
 
-    def __init__(
-        self,
-        root: str,
-        prepare: Callable[[DataFrame], DataFrame],
-        bucket_cols: Callable[[], list[Column]],
-        compute: Callable[[DataFrame], DataFrame],
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, root: str, buckets: int, period: str = DEFAULT_PERIOD):
         self.root = root
+        self.buckets = buckets
+        self.period = period
         self.ledger = os.path.join(root, "ledger")
         self.table = os.path.join(root, "table")
-        self.prepare = prepare
-        self.bucket_cols = bucket_cols
-        self.compute = compute
-        self.buckets = buckets
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = self.prepare(batch).withColumn("bucket", _bucket(self.bucket_cols(), self.buckets))
+    def _append(self, rows: DataFrame, batch_id: int) -> tuple[list[str], list[int]]:
+        """Write a batch into the ledger; return the touched slices and
+        buckets (at most buckets x months small values)."""
         rows = rows.withColumn("batch", F.lit(int(batch_id))).persist()
         try:
-            # The touched bucket ids: at most ``buckets`` small integers.
-            touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            _dynamic_overwrite(rows, self.ledger, ["bucket", "batch"])
+            touched = rows.select("slice", "bucket").distinct().collect()
+            if touched:
+                _dynamic_overwrite(rows.drop("bucket"), self.ledger, ["slice", "batch"])
         finally:
             rows.unpersist()
-        history = spark.read.parquet(self.ledger).filter(F.col("bucket").isin(touched))
-        result = self.compute(history.drop("batch"))
-        _dynamic_overwrite(result, self.table, ["bucket"])
+        return sorted({r.slice for r in touched}), sorted({r.bucket for r in touched})
+
+    def _history(self, spark: SparkSession, slices: list[str]) -> DataFrame:
+        return spark.read.parquet(self.ledger).filter(F.col("slice").isin(slices)).drop("batch")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
 
-    def read(self, spark: SparkSession, schema_hint: DataFrame | None = None) -> DataFrame:
-        if not _exists(spark, self.table):
-            if schema_hint is None:
-                raise FileNotFoundError(self.table)
-            return schema_hint.limit(0)
-        return spark.read.parquet(self.table).drop("bucket")
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.table).drop("slice", "bucket")
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         q = (
@@ -101,48 +102,73 @@ class BucketedStateTable:
         run_to_completion(q)
 
 
-def company_valuation_table(root: str, buckets: int = DEFAULT_BUCKETS) -> BucketedStateTable:
-    """Deduplicated company valuations, bucketed by (fund, company, day)."""
+class CompanyValuationTable(_Maintained):
+    """One valuation per (fund, company, day) under the lowest-index rule,
+    kept equal to the batch result over all rows seen so far."""
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        staged = stage_company_events(batch)
-        return staged.filter(
+    def _prepare(self, batch: DataFrame) -> DataFrame:
+        staged = stage_company_events(batch).filter(
             (F.col("transaction_type") == "VALUATION")
             & F.col("transaction_date").isNotNull()
             & ~is_blank("fund_name")
             & ~is_blank("company_id")
         )
+        bucket = bucket_of([entity_name("fund_name"), entity_name("company_id")], self.buckets)
+        return staged.withColumn("bucket", bucket).withColumn(
+            "slice", slice_of(F.col("bucket"), F.col("transaction_date"), self.period)
+        )
 
-    def keys() -> list[Column]:
-        return [entity_name("fund_name"), entity_name("company_id"), F.col("transaction_date")]
-
-    def compute(history: DataFrame) -> DataFrame:
-        best = valuations.company_valuations(history)
-        return best.withColumn(
-            "bucket", _bucket([F.col("fund_name"), F.col("company_id"), F.col("valuation_date")], buckets)
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        slices, _ = self._append(self._prepare(batch), batch_id)
+        if not slices:
+            return
+        best = valuations.company_valuations(self._history(batch.sparkSession, slices))
+        bucket = bucket_of([F.col("fund_name"), F.col("company_id")], self.buckets)
+        _dynamic_overwrite(
+            best.withColumn("slice", slice_of(bucket, F.col("valuation_date"), self.period)), self.table, ["slice"]
         )
 
-    return BucketedStateTable(root, prepare, keys, compute, buckets)
 
+class FundNavTable(_Maintained):
+    """The published fund NAV. Touched slices refresh the fund-day rows;
+    touched buckets rebuild their funds' NAV from those day rows, so late
+    valuations and flows revise or remove earlier rows."""
 
-def fund_nav_table(root: str, buckets: int = DEFAULT_BUCKETS) -> BucketedStateTable:
-    """The published fund NAV, bucketed by fund: a touched fund's NAV is
-    recomputed from its whole ledger, so late valuations and flows revise
-    or remove its earlier rows."""
+    def __init__(self, root: str, buckets: int, period: str = DEFAULT_PERIOD):
+        super().__init__(root, buckets, period)
+        self.days = os.path.join(root, "days")
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        staged = stage_fund_events(batch)
-        return staged.filter(
+    def _prepare(self, batch: DataFrame) -> DataFrame:
+        staged = stage_fund_events(batch).filter(
             F.col("transaction_type").isin("VALUATION", "CALL", "DISTRIBUTION")
             & F.col("transaction_date").isNotNull()
             & ~is_blank("fund_name")
         )
+        return staged.withColumn("bucket", bucket_of([entity_name("fund_name")], self.buckets)).withColumn(
+            "slice", slice_of(F.col("bucket"), F.col("transaction_date"), self.period)
+        )
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        slices, buckets = self._append(self._prepare(batch), batch_id)
+        if not slices:
+            return
+        days = nav.fund_event_days(self._history(spark, slices))
+        bucket = bucket_of([F.col("fund_name")], self.buckets)
+        days = days.withColumn("bucket", bucket).withColumn("slice", slice_of(F.col("bucket"), F.col("nav_date"), self.period))
+        _dynamic_overwrite(days, self.days, ["bucket", "slice"])
+        fund_days = spark.read.parquet(self.days).filter(F.col("bucket").isin(buckets)).drop("slice")
+        published = nav.fund_nav(nav.series_from_days(fund_days.drop("bucket")))
+        _dynamic_overwrite(
+            published.withColumn("bucket", bucket_of([F.col("fund_name")], self.buckets)), self.table, ["bucket"]
+        )
+
 
-    def keys() -> list[Column]:
-        return [entity_name("fund_name")]
+def company_valuation_table(
+    root: str, buckets: int = DEFAULT_BUCKETS, period: str = DEFAULT_PERIOD
+) -> CompanyValuationTable:
+    return CompanyValuationTable(root, buckets, period)
 
-    def compute(history: DataFrame) -> DataFrame:
-        series = nav.nav_series_from_ledger(history)
-        return nav.fund_nav(series).withColumn("bucket", _bucket([F.col("fund_name")], buckets))
 
-    return BucketedStateTable(root, prepare, keys, compute, buckets)
+def fund_nav_table(root: str, buckets: int = DEFAULT_BUCKETS, period: str = DEFAULT_PERIOD) -> FundNavTable:
+    return FundNavTable(root, buckets, period)
