@@ -124,3 +124,38 @@ def flag_latest(df: DataFrame, keys: list[str], date: str, name: str) -> DataFra
     return df.repartition(*keys).withColumn(
         name, F.coalesce(F.col(date) == F.max(date).over(w), F.lit(False))
     )
+
+
+# Bytes assumed per dimension row when sizing a broadcast (keys, names and
+# attributes as text).
+DIMENSION_ROW_BYTES = 256
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def parse_bytes(text: str) -> int:
+    """Spark's size notation (``10485760b``, ``64MB``, ``-1``) in bytes."""
+    t = str(text).strip().lower()
+    digits = t.lstrip("-").rstrip("kmgtb")
+    unit = t[len(t) - len(t.lstrip("-")) + len(digits):]
+    value = int(digits) * _UNITS[unit]
+    return -value if t.startswith("-") else value
+
+
+def size_checked_broadcast(dim: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark a dimension for broadcast only after checking its size.
+
+    Streaming micro-batches are planned without adaptive execution, so a
+    stream-static lookup cannot rely on runtime statistics. The dimension's
+    rows are counted once (a single number comes back to the driver) and it
+    is broadcast when ``rows x DIMENSION_ROW_BYTES`` fits ``max_bytes``
+    (default: the session's ``spark.sql.autoBroadcastJoinThreshold``);
+    otherwise it is left to a shuffle join."""
+    if max_bytes is None:
+        max_bytes = parse_bytes(dim.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
+    if max_bytes < 0:
+        return dim
+    rows = dim.count()
+    return F.broadcast(dim) if rows * DIMENSION_ROW_BYTES <= max_bytes else dim

@@ -445,9 +445,15 @@ def refresh_fund_nav_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streams -----------------------------------------------------------------
 
+def _stored_dimension(spark: SparkSession, dim: DataFrame, path: str) -> DataFrame:
+    """Write a dimension once and read it back, size-checked for broadcast,
+    so every micro-batch joins the same snapshot without recomputing it."""
+    return dimensions.size_checked_broadcast(spark.read.parquet(write_table(dim, path)))
+
+
 def enrich_fund_event_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "enriched_fund_events")
-    dim = dimensions.dim_funds(staged_funds(spark, root))
+    dim = _stored_dimension(spark, dimensions.dim_funds(staged_funds(spark, root)), os.path.join(work, "dim_funds"))
     stream = read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA)
     enrich.append_to_sink(enrich.enrich_fund_events(stream, dim), os.path.join(work, "sink"),
                           os.path.join(work, "checkpoint"))
@@ -456,8 +462,10 @@ def enrich_fund_event_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_company_valuation_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "enriched_company_events")
-    dim_f = dimensions.dim_funds(staged_funds(spark, root))
-    dim_c = dimensions.dim_company(staged_companies(spark, root))
+    dim_f = _stored_dimension(spark, dimensions.dim_funds(staged_funds(spark, root)), os.path.join(work, "dim_funds"))
+    dim_c = _stored_dimension(
+        spark, dimensions.dim_company(staged_companies(spark, root)), os.path.join(work, "dim_company")
+    )
     stream = read_stream(spark, table_path(root, "company_transactions"), COMPANY_RAW_SCHEMA)
     enrich.append_to_sink(enrich.enrich_company_events(stream, dim_f, dim_c), os.path.join(work, "sink"),
                           os.path.join(work, "checkpoint"))

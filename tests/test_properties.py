@@ -120,3 +120,15 @@ def test_plans_have_no_nested_loops_or_python(spark, sf_small, name):
         assert op not in plan, f"{name} plans a {op}"
     # Windows always have a partition key.
     assert "Exchange SinglePartition" not in plan
+
+
+def test_size_checked_broadcast(spark):
+    from fundlake.operators.dimensions import parse_bytes, size_checked_broadcast
+
+    assert parse_bytes("10485760b") == 10485760 and parse_bytes("64MB") == 64 << 20 and parse_bytes("-1") == -1
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big_side = spark.range(1000).withColumnRenamed("id", "k")
+    plan = big_side.join(size_checked_broadcast(small, max_bytes=1 << 20), "k")._jdf.queryExecution()
+    assert "BroadcastHashJoin" in plan.executedPlan().toString()
+    plan = big_side.join(size_checked_broadcast(small, max_bytes=100), "k")._jdf.queryExecution()
+    assert "broadcast" not in plan.logical().toString().lower()
