@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import entity_name, is_blank
-from fundlake.operators import flows, nav, valuations
+from fundlake.operators import nav
 from fundlake.operators.staging import stage_fund_events
 
 
