@@ -34,11 +34,6 @@ def parse_plain_decimal(c: str | Column, precision: int = 18, scale: int = 2) ->
     return F.when(s.rlike(PLAIN_DECIMAL_PATTERN), s.try_cast(f"decimal({precision},{scale})"))
 
 
-def parses_as_decimal(c: str | Column) -> Column:
-    """True when :func:`parse_plain_decimal` accepts the text's shape."""
-    return F.coalesce(strip_number_text(c).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
-
-
 def parse_day_first_date(c: str | Column) -> Column:
     """Parse untrimmed ``d/M/yyyy`` text; impossible days, other layouts and
     surrounding spaces give NULL."""

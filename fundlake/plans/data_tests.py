@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fundlake.functions.parse import parse_day_first_date, parses_as_decimal
+from fundlake.functions.parse import parse_day_first_date, parse_plain_decimal
 from fundlake.operators.quality import Check
 
 # Accepted transaction types: raw fund, raw company and staged fund values.
@@ -55,9 +55,9 @@ def declared_checks() -> list[Check]:
               predicate=parse_day_first_date("transaction_date").isNotNull()),
         *_nn("fund_data", "fund_size"),
         Check("fund_data", "expression", "fund_size", name="number_parses_fund_data_fund_size",
-              predicate=parses_as_decimal("fund_size")),
+              predicate=parse_plain_decimal("fund_size", 18, 2).isNotNull()),
         Check("fund_data", "expression", "transaction_index", name="number_parses_fund_data_transaction_index",
-              predicate=parses_as_decimal("transaction_index")),
+              predicate=parse_plain_decimal("transaction_index", 18, 6).isNotNull()),
         *_nn("fund_data", "transaction_amount"),
         # raw company extract (4)
         Check("company_data", "expression", "transaction_date", name="date_parses_company_data_transaction_date",

@@ -295,10 +295,10 @@ def missing_required_values(spark: SparkSession, root: str) -> DataFrame:
 def unparseable_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.unparseable_values(
         _raw_funds(spark, root), "fund_transactions", ["transaction_date"],
-        ["fund_size", "transaction_index", "transaction_amount"],
+        {"fund_size": 2, "transaction_index": 6, "transaction_amount": 2},
     ).unionByName(
         quality.unparseable_values(_raw_companies(spark, root), "company_transactions",
-                                   ["transaction_date"], ["transaction_amount"])
+                                   ["transaction_date"], {"transaction_amount": 2})
     )
 
 

@@ -447,27 +447,22 @@ SELECT 'company_transactions', c, n FROM (
   UNION ALL SELECT 'transaction_amount', count(*) FILTER (WHERE transaction_amount IS NULL) FROM company_transactions)"""
 
 
-def _unparseable(table: str, column: str, kind: str) -> str:
-    parsed = _date(column) if kind == "date" else _num(column, 2).replace("TRY_CAST", "TRY_CAST")
-    ok = (
-        f"({parsed}) IS NOT NULL"
-        if kind == "date"
-        else f"regexp_full_match(regexp_replace({column}, '[, ]', '', 'g'), '{_NUMBER}')"
-    )
+def _unparseable(table: str, column: str, scale: int | None) -> str:
+    parsed = _date(column) if scale is None else _num(column, scale)
     return (
         f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS raw_value, count(*) AS rows "
-        f"FROM {table} WHERE {column} IS NOT NULL AND NOT coalesce({ok}, false) GROUP BY {column}"
+        f"FROM {table} WHERE {column} IS NOT NULL AND ({parsed}) IS NULL GROUP BY {column}"
     )
 
 
 UNPARSEABLE_VALUES_SQL = "\nUNION ALL\n".join(
     [
-        _unparseable("fund_transactions", "transaction_date", "date"),
-        _unparseable("fund_transactions", "fund_size", "number"),
-        _unparseable("fund_transactions", "transaction_index", "number"),
-        _unparseable("fund_transactions", "transaction_amount", "number"),
-        _unparseable("company_transactions", "transaction_date", "date"),
-        _unparseable("company_transactions", "transaction_amount", "number"),
+        _unparseable("fund_transactions", "transaction_date", None),
+        _unparseable("fund_transactions", "fund_size", 2),
+        _unparseable("fund_transactions", "transaction_index", 6),
+        _unparseable("fund_transactions", "transaction_amount", 2),
+        _unparseable("company_transactions", "transaction_date", None),
+        _unparseable("company_transactions", "transaction_amount", 2),
     ]
 )
 
