@@ -96,5 +96,6 @@ def ownership_as_of(steps: DataFrame, report_date: str) -> DataFrame:
 
 def ownership_out_of_range(ownership: DataFrame) -> DataFrame:
     """Fund-days whose non-NULL share is below 0 or above 1."""
-    p = F.col("ownership_pct")
-    return ownership.filter(p.isNotNull() & ((p < 0) | (p > 1)))
+    from fundlake.operators.quality import check_range
+
+    return check_range(ownership, "ownership_pct", 0, 1)

@@ -82,3 +82,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def _csv_reader(spark: SparkSession, width: int):
+    schema = T.StructType([T.StructField(f"_f{i}", T.StringType(), True) for i in range(width)])
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+def read_fund_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read fund extract CSV files (a file, folder or glob) as all-text rows.
+
+    The header line of each file is skipped and fields are bound by
+    position, so padded or misspelled header names do not matter; values
+    keep their padding and thousands commas for the staging parsers."""
+    df = _csv_reader(spark, len(FUND_COLUMNS)).csv(path)
+    return df.toDF(*FUND_COLUMNS)
+
+
+def read_company_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read company extract CSV files as all-text rows: ten named fields
+    bound by position; the two unnamed trailing fields are dropped."""
+    df = _csv_reader(spark, len(COMPANY_COLUMNS) + 2).csv(path)
+    return df.toDF(*COMPANY_COLUMNS, "_c10", "_c11").drop("_c10", "_c11")

@@ -81,3 +81,49 @@ def test_ingest_job_is_repeatable(spark, sf_small):
     b = jobs.ingest_fund_extract(spark, sf_small)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert os.path.basename(a.inputFiles()[0]).endswith(".parquet")
+
+
+def test_reading_extract_files_directly(spark, sf_small, work_dir):
+    """Landed lines written back as CSV files read the same as the
+    line-based ingestion (files without malformed lines)."""
+    import uuid
+
+    from fundlake.sources.tables import read_fund_extract
+
+    lines = read_table(spark, sf_small, "extract_lines")
+    rows, bad = extracts.ingest_fund_extract(lines)
+    bad_files = {r.file_name for r in bad.collect()}
+    clean = [r for r in lines.collect() if r.file_name.startswith(extracts.FUND_PREFIX) and r.file_name not in bad_files]
+    files = sorted({r.file_name for r in clean})[:3]
+    folder = os.path.join(work_dir, f"csv-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    for i, f in enumerate(files):
+        body = [r for r in clean if r.file_name == f]
+        body.sort(key=lambda r: r.line_number)
+        texts = [r.line.lstrip("﻿").rstrip("\r") for r in body]
+        if any(t == "" for t in texts):
+            continue
+        with open(os.path.join(folder, f"extract_{i}.csv"), "w", encoding="utf-8", newline="\n") as out:
+            out.write("\n".join(texts) + "\n")
+    got = sorted(tuple(r) for r in read_fund_extract(spark, folder).collect())
+    written = {f for i, f in enumerate(files) if os.path.exists(os.path.join(folder, f"extract_{i}.csv"))}
+    want = sorted(tuple(r)[2:] for r in rows.filter(rows.file_name.isin(sorted(written))).collect())
+    assert got == want
+
+
+def test_company_file_drops_trailing_columns(spark, work_dir):
+    import uuid
+
+    from fundlake.sources.tables import read_company_extract
+
+    folder = os.path.join(work_dir, f"csv-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    # Made-up company extract with padded headers and two unnamed columns.
+    with open(os.path.join(folder, "c.csv"), "w") as out:
+        out.write(" fund_name ,company_id,company_name,transaction_type,transaction_index,transaction_date,"
+                  " transaction_amount ,sector,country,region,,\n")
+        out.write('Fund A,1001,"Acme, Inc",Valuation,1,31/3/2024," 50,000,000 ",Tech,,Europe,,x\n')
+    rows = read_company_extract(spark, folder).collect()
+    assert len(rows) == 1 and len(rows[0]) == 10
+    r = rows[0]
+    assert (r.company_name, r.transaction_amount, r.country, r.region) == ("Acme, Inc", " 50,000,000 ", None, "Europe")
