@@ -84,31 +84,32 @@ def test_ingest_job_is_repeatable(spark, sf_small):
 
 
 def test_reading_extract_files_directly(spark, sf_small, work_dir):
-    """Landed lines written back as CSV files read the same as the
-    line-based ingestion (files without malformed lines)."""
+    """Accepted landing lines written back as CSV files (one header line
+    each) read the same through the file reader as through line ingestion."""
     import uuid
 
     from fundlake.sources.tables import read_fund_extract
 
     lines = read_table(spark, sf_small, "extract_lines")
-    rows, bad = extracts.ingest_fund_extract(lines)
-    bad_files = {r.file_name for r in bad.collect()}
-    clean = [r for r in lines.collect() if r.file_name.startswith(extracts.FUND_PREFIX) and r.file_name not in bad_files]
-    files = sorted({r.file_name for r in clean})[:3]
+    rows, _ = extracts.ingest_fund_extract(lines)
+    accepted = {(r.file_name, r.line_number): r for r in rows.collect()}
+    by_line = {(r.file_name, r.line_number): r.line for r in lines.collect()}
+    files = sorted({f for f, _ in accepted})[:3]
     folder = os.path.join(work_dir, f"csv-{uuid.uuid4().hex}")
     os.makedirs(folder)
+    want = []
     for i, f in enumerate(files):
-        body = [r for r in clean if r.file_name == f]
-        body.sort(key=lambda r: r.line_number)
-        texts = [r.line.lstrip("﻿").rstrip("\r") for r in body]
-        if any(t == "" for t in texts):
-            continue
+        header = by_line[(f, 1)].lstrip("\ufeff").rstrip("\r")
+        body = []
+        for (name, n), row in sorted(accepted.items()):
+            text = by_line[(name, n)].lstrip("\ufeff").rstrip("\r")
+            if name == f and text != header:
+                body.append(text)
+                want.append(tuple(row)[2:])
         with open(os.path.join(folder, f"extract_{i}.csv"), "w", encoding="utf-8", newline="\n") as out:
-            out.write("\n".join(texts) + "\n")
+            out.write("\n".join([header] + body) + "\n")
     got = sorted(tuple(r) for r in read_fund_extract(spark, folder).collect())
-    written = {f for i, f in enumerate(files) if os.path.exists(os.path.join(folder, f"extract_{i}.csv"))}
-    want = sorted(tuple(r)[2:] for r in rows.filter(rows.file_name.isin(sorted(written))).collect())
-    assert got == want
+    assert got and got == sorted(want)
 
 
 def test_company_file_drops_trailing_columns(spark, work_dir):

@@ -132,3 +132,21 @@ def test_size_checked_broadcast(spark):
     assert "BroadcastHashJoin" in plan.executedPlan().toString()
     plan = big_side.join(size_checked_broadcast(small, max_bytes=100), "k")._jdf.queryExecution()
     assert "broadcast" not in plan.logical().toString().lower()
+
+
+def test_relations_are_queryable_by_name(spark, sf_small):
+    rel = warehouse.relations(
+        spark, read_table(spark, sf_small, "fund_transactions"), read_table(spark, sf_small, "company_transactions")
+    )
+    names = warehouse.register_views({k: rel[k] for k in ("fund_events_v", "dim_funds")})
+    assert names == ["dim_funds", "fund_events_v"]
+    n = spark.sql("SELECT count(*) AS n FROM fund_events_v").collect()[0].n
+    assert n == read_table(spark, sf_small, "fund_transactions").count()
+    assert spark.sql("SELECT count(*) AS n FROM dim_funds WHERE fund_key = '_UNKNOWN'").collect()[0].n == 1
+
+
+def test_range_check(spark):
+    from fundlake.operators.quality import check_range
+
+    df = spark.createDataFrame([(-0.5,), (0.0,), (1.0,), (1.2,), (None,)], "p double")
+    assert sorted(r.p for r in check_range(df, "p", 0, 1).collect()) == [-0.5, 1.2]
