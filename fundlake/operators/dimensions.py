@@ -86,7 +86,8 @@ def dim_company(staged: DataFrame) -> DataFrame:
 
 
 def sorted_dimension(dim: DataFrame, key: str, name: str) -> DataFrame:
-    """Display order of a dimension: unknown member first, then by name."""
+    """Display order of a dimension: unknown member first, then by name
+    (a global sort, for reports and small extracts)."""
     return _unknown_first(dim, key, name)
 
 

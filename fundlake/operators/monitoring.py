@@ -3,8 +3,6 @@ the raw extracts."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,7 +135,3 @@ def feed_monitor(daily: DataFrame, trailing_days: int = 28, spike_sigmas: float
         "extract", "arrival_day", "rows", "is_missing", "trailing_mean", "trailing_stddev",
         "is_spike", "days_since_last",
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -150,3 +150,35 @@ def test_range_check(spark):
 
     df = spark.createDataFrame([(-0.5,), (0.0,), (1.0,), (1.2,), (None,)], "p double")
     assert sorted(r.p for r in check_range(df, "p", 0, 1).collect()) == [-0.5, 1.2]
+
+
+def test_check_report_counts_match_direct_counts(spark, sf_small):
+    """The raw-extract checks of the suite, counted independently."""
+    report = {r.check_name: r.failures for r in jobs.run_data_tests(spark, sf_small).collect()}
+    assert len(report) == 65
+    con = duckdb.connect()
+    f = table_path(sf_small, "fund_transactions")
+    c = table_path(sf_small, "company_transactions")
+
+    def one(sql):
+        return con.execute(sql).fetchall()[0][0]
+
+    assert report["not_null_fund_data_fund_name"] == one(f"SELECT count(*) FROM '{f}' WHERE fund_name IS NULL")
+    assert report["not_null_fund_data_fund_size"] == one(f"SELECT count(*) FROM '{f}' WHERE fund_size IS NULL")
+    assert report["accepted_values_fund_data_transaction_type"] == one(
+        f"SELECT count(*) FROM '{f}' WHERE transaction_type NOT IN ('Commitment', 'Valuation', 'Call', 'Distribution')"
+    )
+    assert report["accepted_values_company_data_transaction_type"] == one(
+        f"SELECT count(*) FROM '{c}' WHERE transaction_type <> 'Valuation'"
+    )
+    assert report["not_null_company_data_company_name"] == one(f"SELECT count(*) FROM '{c}' WHERE company_name IS NULL")
+    assert report["date_parses_fund_data_transaction_date"] == one(
+        f"SELECT count(*) FROM '{f}' WHERE NOT coalesce(regexp_full_match(transaction_date, "
+        f"'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND try_strptime(transaction_date, '%d/%m/%Y') IS NOT NULL, false)"
+    )
+    names = one(
+        f"SELECT count(*) FROM (SELECT company_id FROM '{c}' GROUP BY company_id "
+        f"HAVING count(DISTINCT company_name) > 1)"
+    )
+    assert report["dup_company_names_for_same_id"] == names
+    assert report["unique_dim_funds_fund_key"] == 0 and report["unique_dim_date_date"] == 0
