@@ -21,7 +21,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_number_text(c: str | Column) -> Column:
     """Remove every comma and space (thousands separators and padding)."""
-    return F.regexp_replace(_col(c), "[, ]", "")
+    return F.translate(_col(c), ", ", "")
 
 
 def parse_plain_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
