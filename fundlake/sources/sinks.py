@@ -10,6 +10,7 @@ profile's schema for ``ops_*`` targets, and ``$CI_SCHEMA`` (default
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,15 +63,21 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, part
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: ``spark.checkpoint.dir`` of the
-    session (also registered as the context's checkpoint folder)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach before running jobs that write"
-        )
-    return path
+    session, or the context's checkpoint folder.
+
+    Only a local-mode session (one machine, nothing to share) without one
+    gets a fresh folder of its own, registered as its checkpoint folder; on
+    a cluster the setting is required."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="fundlake-local-")
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir() or path
+    raise RuntimeError(
+        "set spark.checkpoint.dir to a folder every executor can reach before running jobs that write"
+    )
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
