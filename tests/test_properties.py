@@ -182,3 +182,19 @@ def test_check_report_counts_match_direct_counts(spark, sf_small):
     )
     assert report["dup_company_names_for_same_id"] == names
     assert report["unique_dim_funds_fund_key"] == 0 and report["unique_dim_date_date"] == 0
+
+
+def test_scans_read_only_needed_columns(spark, sf_small):
+    """Column pruning reaches the Parquet scan of the fund ledger."""
+    plan = jobs.fund_nav(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas
+    for line in schemas:
+        read = line.split("ReadSchema: ")[1]
+        assert "sector" not in read and "received_at" not in read and "fund_size" not in read
+
+
+def test_holding_window_partitions_on_all_keys(spark, sf_small):
+    plan = jobs.company_nav_by_ownership(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(fund_name" in plan and "company_id" in plan
+    assert any("hashpartitioning(fund_name" in line and "company_id" in line for line in plan.splitlines())
