@@ -188,3 +188,60 @@ def fund_performance_multiples(staged_funds: DataFrame, nav_as_of: DataFrame, re
         ratio(F.col("nav"), paid).alias("rvpi"),
         ratio(F.col("distributed") + F.col("nav"), paid).alias("tvpi"),
     )
+
+
+def fund_cash_flow_by_quarter(staged_funds: DataFrame) -> DataFrame:
+    """Commitment pacing: per fund and calendar quarter, from the quarter of
+    its first dated commitment, call or distribution to that of its last
+    (quiet quarters included), the quarter's committed, called and
+    distributed amounts (distributions as delivered, normally negative),
+    their running totals and paid_in_ratio = cumulative called /
+    cumulative committed (10 places, NULL when nothing is committed).
+
+    Amounts are summed per (fund, quarter) with map-side combining first;
+    the running totals are a per-fund window over at most one row per
+    quarter."""
+    from pyspark.sql import Window
+
+    from fundlake.functions.money import ratio
+    from fundlake.functions.text import entity_name, is_blank
+
+    t = F.col("transaction_type")
+    amt = F.col("transaction_amount")
+    d = F.col("transaction_date")
+    rows = staged_funds.filter(
+        ~is_blank("fund_name") & d.isNotNull() & t.isin("COMMITMENT", "CALL", "DISTRIBUTION")
+    )
+    q_index = F.year(d) * 4 + F.quarter(d) - 1
+
+    def total(kind: str):
+        return F.coalesce(F.sum(F.when(t == kind, amt)), F.lit(0)).cast(MONEY_TOTAL)
+
+    quarters = rows.groupBy(entity_name("fund_name").alias("fund_name"), q_index.alias("q")).agg(
+        total("COMMITMENT").alias("committed"),
+        total("CALL").alias("called"),
+        total("DISTRIBUTION").alias("distributed"),
+    )
+    spans = quarters.groupBy("fund_name").agg(F.min("q").alias("lo"), F.max("q").alias("hi"))
+    grid = spans.select("fund_name", F.explode(F.sequence("lo", "hi")).alias("q"))
+    zero = F.lit(0).cast(MONEY_TOTAL)
+    filled = grid.join(quarters, ["fund_name", "q"], "left").select(
+        "fund_name",
+        "q",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("committed", "called", "distributed")],
+    )
+    running = Window.partitionBy("fund_name").orderBy("q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quarter_end = F.last_day(
+        F.make_date(F.floor(F.col("q") / 4).cast("int"), (F.pmod(F.col("q"), F.lit(4)) * 3 + 3).cast("int"), F.lit(1))
+    )
+    out = filled.select(
+        "fund_name",
+        quarter_end.alias("quarter_end"),
+        "committed",
+        "called",
+        "distributed",
+        F.sum("committed").over(running).cast(MONEY_TOTAL).alias("cumulative_committed"),
+        F.sum("called").over(running).cast(MONEY_TOTAL).alias("cumulative_called"),
+        F.sum("distributed").over(running).cast(MONEY_TOTAL).alias("cumulative_distributed"),
+    )
+    return out.withColumn("paid_in_ratio", ratio(F.col("cumulative_called"), F.col("cumulative_committed")))

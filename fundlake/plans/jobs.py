@@ -508,3 +508,7 @@ def fund_performance_multiples(spark: SparkSession, root: str) -> DataFrame:
     return reporting.fund_performance_multiples(
         staged_funds(spark, root), nav.fund_nav_as_of(nav_series(spark, root), REPORT_DATE), REPORT_DATE
     )
+
+
+def fund_cash_flow_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.fund_cash_flow_by_quarter(staged_funds(spark, root))

@@ -631,6 +631,37 @@ FROM (SELECT upper(fund_name) AS fund_name,
       GROUP BY 1) s
 LEFT JOIN daily_nav n ON n.fund_name = s.fund_name AND n.nav_date = DATE '2025-12-31'"""
 
+FUND_CASH_FLOW_BY_QUARTER_SQL = _with(STAGED_FUND) + f"""SELECT fund_name, quarter_end, committed, called, distributed,
+  cumulative_committed, cumulative_called, cumulative_distributed,
+  {_ratio('cumulative_called', 'cumulative_committed')} AS paid_in_ratio
+FROM (
+  SELECT g.fund_name, last_day(make_date(CAST(g.qe_year AS BIGINT), CAST(g.qe_month AS BIGINT), 1)) AS quarter_end,
+         coalesce(s.committed, 0) AS committed, coalesce(s.called, 0) AS called,
+         coalesce(s.distributed, 0) AS distributed,
+         CAST(sum(coalesce(s.committed, 0)) OVER w AS DECIMAL(28,2)) AS cumulative_committed,
+         CAST(sum(coalesce(s.called, 0)) OVER w AS DECIMAL(28,2)) AS cumulative_called,
+         CAST(sum(coalesce(s.distributed, 0)) OVER w AS DECIMAL(28,2)) AS cumulative_distributed
+  FROM (
+    SELECT fund_name, q, q // 4 AS qe_year, (q % 4) * 3 + 3 AS qe_month FROM (
+      SELECT fund_name, unnest(range(min(q), max(q) + 1)) AS q
+      FROM (SELECT upper(fund_name) AS fund_name,
+                   year(transaction_date) * 4 + quarter(transaction_date) - 1 AS q
+            FROM staged_fund
+            WHERE fund_name IS NOT NULL AND fund_name <> '' AND transaction_date IS NOT NULL
+              AND transaction_type IN ('COMMITMENT', 'CALL', 'DISTRIBUTION'))
+      GROUP BY fund_name)) g
+  LEFT JOIN (
+    SELECT upper(fund_name) AS fund_name, year(transaction_date) * 4 + quarter(transaction_date) - 1 AS q,
+           CAST(coalesce(sum(CASE WHEN transaction_type = 'COMMITMENT' THEN transaction_amount END), 0) AS DECIMAL(28,2)) AS committed,
+           CAST(coalesce(sum(CASE WHEN transaction_type = 'CALL' THEN transaction_amount END), 0) AS DECIMAL(28,2)) AS called,
+           CAST(coalesce(sum(CASE WHEN transaction_type = 'DISTRIBUTION' THEN transaction_amount END), 0) AS DECIMAL(28,2)) AS distributed
+    FROM staged_fund
+    WHERE fund_name IS NOT NULL AND fund_name <> '' AND transaction_date IS NOT NULL
+      AND transaction_type IN ('COMMITMENT', 'CALL', 'DISTRIBUTION')
+    GROUP BY 1, 2) s
+  ON s.fund_name = g.fund_name AND s.q = g.q
+  WINDOW w AS (PARTITION BY g.fund_name ORDER BY g.q ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
 # Query name -> reference SQL.
 ALL = {
     "stage_fund_events": STAGE_FUND_EVENTS_SQL,
@@ -693,4 +724,5 @@ ALL = {
     "stream_fund_nav": FUND_NAV_SQL,
     "refresh_fund_nav_incremental": FUND_NAV_SQL,
     "fund_performance_multiples": FUND_PERFORMANCE_MULTIPLES_SQL,
+    "fund_cash_flow_by_quarter": FUND_CASH_FLOW_BY_QUARTER_SQL,
 }
