@@ -245,3 +245,15 @@ def fund_cash_flow_by_quarter(staged_funds: DataFrame) -> DataFrame:
         F.sum("distributed").over(running).cast(MONEY_TOTAL).alias("cumulative_distributed"),
     )
     return out.withColumn("paid_in_ratio", ratio(F.col("cumulative_called"), F.col("cumulative_committed")))
+
+
+def fund_nav_by_quarter_and_region(quarter_nav: DataFrame, dim_funds: DataFrame) -> DataFrame:
+    """Quarterly allocation view: per quarter end and fund region (as held
+    in the fund dimension; NULL is its own group), the number of funds with
+    a NAV that quarter and their summed non-NULL NAV."""
+    regions = dim_funds.filter(F.col("fund_key") != UNKNOWN_KEY).select("fund_name", "region")
+    return (
+        quarter_nav.join(regions, "fund_name", "left")
+        .groupBy("quarter_end", "region")
+        .agg(F.count(F.lit(1)).alias("funds"), _sum_or_null("nav").alias("nav"))
+    )

@@ -512,3 +512,10 @@ def fund_performance_multiples(spark: SparkSession, root: str) -> DataFrame:
 
 def fund_cash_flow_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return reporting.fund_cash_flow_by_quarter(staged_funds(spark, root))
+
+
+def fund_nav_by_quarter_and_region(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.fund_nav_by_quarter_and_region(
+        nav.fund_nav_quarter_end(nav_series(spark, root), QUARTER_END_LIMIT),
+        dimensions.dim_funds(staged_funds(spark, root)),
+    )

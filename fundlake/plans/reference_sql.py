@@ -662,6 +662,12 @@ FROM (
   ON s.fund_name = g.fund_name AND s.q = g.q
   WINDOW w AS (PARTITION BY g.fund_name ORDER BY g.q ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
 
+FUND_NAV_BY_QUARTER_AND_REGION_SQL = _with(*_NAV_CTES, _daily_nav_cte(), DIM_FUNDS_CTE) + """SELECT n.nav_date AS quarter_end,
+  d.region, count(*) AS funds, CAST(sum(n.nav) AS DECIMAL(28,2)) AS nav
+FROM daily_nav n LEFT JOIN dim_funds d ON d.fund_name = n.fund_name AND d.fund_key <> '_UNKNOWN'
+WHERE n.nav_date <= DATE '2026-06-30' AND n.nav_date = last_day(n.nav_date) AND month(n.nav_date) IN (3, 6, 9, 12)
+GROUP BY 1, 2"""
+
 # Query name -> reference SQL.
 ALL = {
     "stage_fund_events": STAGE_FUND_EVENTS_SQL,
@@ -725,4 +731,5 @@ ALL = {
     "refresh_fund_nav_incremental": FUND_NAV_SQL,
     "fund_performance_multiples": FUND_PERFORMANCE_MULTIPLES_SQL,
     "fund_cash_flow_by_quarter": FUND_CASH_FLOW_BY_QUARTER_SQL,
+    "fund_nav_by_quarter_and_region": FUND_NAV_BY_QUARTER_AND_REGION_SQL,
 }
