@@ -35,6 +35,8 @@ PIECE = 1 << 15
 ALONE, LOWER, MIXED = 0, 1, 2
 #: Stands for a null id: such documents come last.
 LAST = (1 << 63) - 1
+#: Types of what is kept for a shard: windows, then for each block document, start, size, anchor and hash.
+KINDS = (np.uint64, np.int32, np.int32, np.int32, np.uint64, np.uint32)
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +71,7 @@ class Suffixes:
         self.rank = np.unique(ids, return_inverse=True)[1]
         self.texts = [(text or "").encode() for text in docs["text"]]
         names = ("windows", "document", "start", "size", "anchor", "block")
-        parts: list[list[np.ndarray]] = [[np.empty(0, kind)] for kind in (np.uint64, int, int, int, np.uint64, np.uint64)]
+        parts: list[list[np.ndarray]] = [[np.empty(0, kind)] for kind in KINDS]
         piece: list[int] = []
         for number, text in enumerate(self.texts):
             if len(text) >= WINDOW:
@@ -84,9 +86,9 @@ class Suffixes:
         order = np.lexsort((self.block, self.anchor))
         anchor, block = self.anchor[order], self.block[order]
         new = np.r_[True, (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1])][: len(order)]
-        self.place = np.empty(len(order), np.int64)
+        self.place = np.empty(len(order), np.int32)
         self.place[order] = np.cumsum(new) - 1
-        self.keys, self.blocks = anchor[new], block[new].astype(np.uint32)
+        self.keys, self.blocks = anchor[new], block[new]
 
     def _add(self, piece: list[int], parts: list[list[np.ndarray]]) -> None:
         data = np.frombuffer(b"".join(self.texts[k] for k in piece), np.uint8)
@@ -100,12 +102,12 @@ class Suffixes:
         size = np.diff(np.r_[first, len(at)])
         block = mixed(windows[first] * ODD + windows[first + size - 1]) + size.astype(np.uint64)
         found = (windows, np.array(piece)[owner[first]], (inside - begin[owner])[first], size, anchors[at[first]], block)
-        for values, more in zip(parts, found):
-            values.append(more)
+        for values, more, kind in zip(parts, found, KINDS):
+            values.append(more.astype(kind))
 
     def seen_before(self, place: np.ndarray, rank: np.ndarray, number: int) -> np.ndarray:
         """Whether a smaller document of the shard has the same value, for each occurrence."""
-        least = np.full(number, len(self.texts), np.int64)
+        least = np.full(number, len(self.texts))
         np.minimum.at(least, place, rank)
         return rank > least[place]
 
@@ -168,7 +170,7 @@ def _remove(docs: pd.DataFrame, rows: pd.DataFrame, buckets: int) -> pd.DataFram
     repeated[open_] |= (lower[place] > 0) | found.seen_before(place, np.repeat(rank, found.size)[open_], len(keys))
     owner = np.repeat(found.document, found.size)
     first = np.cumsum(found.size) - found.size
-    start = np.arange(len(owner)) - np.repeat(first - found.start, found.size)
+    start = np.arange(len(owner), dtype=np.int32) - np.repeat((first - found.start).astype(np.int32), found.size)
     owner, start = owner[repeated], start[repeated]
     edge = np.searchsorted(owner, np.arange(len(found.texts) + 1))
     kept, spans = [], []

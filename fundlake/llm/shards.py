@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_CHARS = 16_000_000
+SHARD_CHARS = 8_000_000
 #: An odd number near 2^64 divided by the golden ratio.
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
