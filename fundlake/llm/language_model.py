@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.common import lower_words
-from fundlake.llm.shards import ODD, answers, joined, mixed, questions, shard_count
+from fundlake.llm.shards import ODD, answers, joined, mixed, packed, questions, shard_count, unpacked
 
 #: Added to each word's count at the root.
 ADDED = 0.5
@@ -76,7 +76,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     sums = total[place].astype(np.int64)
     return pd.DataFrame({
         "shard": rows["shard"], "bucket": rows["bucket"], "kind": rows["kind"],
-        "counts": [sums[a:b].tobytes() for a, b in zip(start, start[1:])],
+        "counts": [packed(sums[a:b]) for a, b in zip(start, start[1:])],
     })
 
 
@@ -96,7 +96,9 @@ def _score(docs: pd.DataFrame, counts: pd.DataFrame, buckets: int, words: int, d
     found = []
     for kind, keys in enumerate((path, _pairs(path))):
         unique, place = np.unique(keys, return_inverse=True)
-        found.append(answers(counts[counts["kind"] == kind], "counts", np.int64, unique, buckets)[place])
+        rows = counts[counts["kind"] == kind]
+        plain = rows.assign(counts=[unpacked(part).tobytes() for part in rows["counts"]])
+        found.append(answers(plain, "counts", np.int64, unique, buckets)[place])
     word, pair = found
     # The first word of a text starts from the state of END.
     ends = word[sizes[0] - 1] if len(sizes) else 0

@@ -36,6 +36,16 @@ def buckets(keys: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(number + 1))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Counts with their low bytes first, then the next ones, and so on: as most
+    counts are small, all but the first part compress to nothing."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def questions(shard: int, number: int, keys: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     """A row for each bucket with the bytes of its keys and of further columns."""
     order, start = buckets(keys, number)
