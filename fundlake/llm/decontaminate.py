@@ -29,6 +29,8 @@ STEP = 16
 #: Words in more than this share of the documents carry no weight.
 COMMON = 0.05
 MIN_COSINE = 0.45
+#: Windows with fewer weighted words are not compared, unless an item has fewer than four.
+MIN_WORDS = 2
 #: Share of an item's words that must occur in order, and of its answer that must occur.
 MIN_COMMON, MIN_ANSWER = 0.7, 0.5
 #: Without a column for answers, this many of an item's rarest words stand for it.
@@ -142,7 +144,9 @@ def _search_block(documents: DataFrame, items: DataFrame, known: list) -> DataFr
         else np.unique(words)[np.argsort(counts[np.unique(words)], kind="stable")[:ANSWER_WORDS]]
         for row, words in zip(known, texts)
     ]
+    answer_lists, word_lists = [x.tolist() for x in answers], [x.tolist() for x in texts]
     ids = [row.item_id for row in known]
+    least = MIN_WORDS if min(np.count_nonzero(weight[np.unique(words)]) for words in texts) >= 2 * MIN_WORDS else 1
 
     def matches(words: np.ndarray) -> Iterator[tuple]:
         places = np.flatnonzero(words >= 0)
@@ -150,18 +154,30 @@ def _search_block(documents: DataFrame, items: DataFrame, known: list) -> DataFr
         if not len(places):
             return
         half, first = np.unique(places // STEP, return_index=True)
-        sums = np.add.reduceat(projected[words[places]], first, axis=0)
-        window = sums.copy()
-        joined = np.flatnonzero(half[1:] == half[:-1] + 1)
-        window[joined] += sums[joined + 1]
+        size = np.diff(np.r_[first, len(places)])
+        joined = np.r_[half[1:] == half[:-1] + 1, False]
+        both = size + np.r_[size[1:], 0] * joined
+        chosen = np.flatnonzero(both >= least)
+        if not len(chosen):
+            return
+        # The words of each chosen window stand together, those of the next half included.
+        begin = np.cumsum(both[chosen]) - both[chosen]
+        rows = np.arange(both[chosen].sum()) + np.repeat(first[chosen] - begin, both[chosen])
+        window, half = np.add.reduceat(projected[words[places[rows]]], begin, axis=0), half[chosen]
         window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-12)
         cosines = window @ latent.T
         best: dict[int, tuple] = {}
         for at, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
             own, start = texts[item], int(half[at]) * STEP
             near = words[max(0, start - len(own)) : start + 2 * STEP + len(own)]
-            common = common_length(own, near) / len(own)
-            if common >= MIN_COMMON and np.isin(answers[item], near).mean() >= MIN_ANSWER:
+            # The words that occur at all bound the length of a common subsequence.
+            present = set(near.tolist())
+            if (
+                sum(word in present for word in answer_lists[item]) < MIN_ANSWER * len(answer_lists[item])
+                or sum(word in present for word in word_lists[item]) < MIN_COMMON * len(own)
+            ):
+                continue
+            if (common := common_length(own, near) / len(own)) >= MIN_COMMON:
                 best[item] = max(best.get(item, (0.0, 0.0)), (common, float(cosines[at, item])))
         yield from ((ids[item], *scores) for item, scores in best.items())
 
