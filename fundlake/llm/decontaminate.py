@@ -26,8 +26,9 @@ from fundlake.llm.common import stored
 BLOCK, DIMENSIONS = 256, 256
 #: Words in half a window; windows overlap by half.
 STEP = 16
-#: Words in more than this share of the documents carry no weight.
-COMMON = 0.05
+#: Words in more than this share of the documents carry no weight, unless few items
+#: have them: an item that leaked into very many documents must still be found.
+COMMON, FEW_ITEMS = 0.05, 0.02
 MIN_COSINE = 0.45
 #: Windows with fewer weighted words are not compared, unless an item has fewer than four.
 MIN_WORDS = 2
@@ -132,7 +133,9 @@ def _search_block(documents: DataFrame, items: DataFrame, known: list) -> DataFr
     kind = np.int16 if len(vocabulary) < 1 << 15 else np.int32
     encoded = _encode(documents, vocabulary)
     counts, total = _document_counts(encoded, kind, len(vocabulary))
-    weight = np.maximum(0, np.log((max(total * COMMON, 1) + 1) / (counts + 1)))
+    holders = np.bincount(np.concatenate([np.unique(words) for words in texts]), minlength=len(vocabulary))
+    own = holders <= max(2, FEW_ITEMS * len(texts))
+    weight = np.maximum(own.astype(float), np.log((total * COMMON + 1) / (counts + 1)))
     if not weight.any():
         weight[:] = 1.0
     basis = latent_basis(items, vocabulary, weight, DIMENSIONS).astype(np.float32)

@@ -140,13 +140,16 @@ def found_values(text: Column) -> Column:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """All rows and columns of ``documents`` with surrogates in ``text``.
 
-    Null and empty texts stay as they are. Two struct columns are used on
-    the way and no column of the input but ``text`` changes."""
-    return _replaced(documents, key).select(*documents.columns)
+    Null and empty texts stay as they are, and no column but ``text`` changes."""
+    return _replaced(documents, key)[0].select(*documents.columns)
 
 
-def _replaced(documents: DataFrame, key: str) -> DataFrame:
-    old, new, text = "found values", "surrogates", F.col("text")
+def _replaced(documents: DataFrame, key: str) -> tuple[DataFrame, str, str]:
+    """The documents with new texts, and the names of two more columns: the
+    values found and their surrogates."""
+    # Longer than any name of the input, so neither can hide one of its columns.
+    old, new = (name + "_" * max(map(len, documents.columns)) for name in ("found", "surrogates"))
+    text = F.col("text")
     pieces = F.split(text, ANY, -1)
     joined = F.concat(
         pieces[0], F.array_join(F.zip_with(F.col(new), F.slice(pieces, F.lit(2), F.size(pieces)), lambda a, b: F.concat(a, b)), "")
@@ -155,19 +158,19 @@ def _replaced(documents: DataFrame, key: str) -> DataFrame:
         documents.withColumn(old, found_values(text))
         .withColumn(new, F.transform(old, lambda value: surrogate(value, key)))
         .withColumn("text", F.when(F.size(old) > 0, joined).otherwise(text))
-    )
+    ), old, new
 
 
 def report(documents: DataFrame, key: str) -> DataFrame:
     """Rows (doc_id, n_found, text): how many values were replaced, and the new text."""
-    return _replaced(documents, key).select("doc_id", F.size("found values").cast("long").alias("n_found"), "text")
+    replaced, old, _ = _replaced(documents.select("doc_id", "text"), key)
+    return replaced.select("doc_id", F.size(old).cast("long").alias("n_found"), "text")
 
 
 def clashes(documents: DataFrame, key: str) -> DataFrame:
     """Surrogates that stand for more than one value, or values with more than one."""
-    pairs = _replaced(documents, key).select(
-        F.explode(F.arrays_zip(F.col("found values").alias("value"), F.col("surrogates").alias("surrogate"))).alias("p")
-    ).select("p.*").toDF("value", "surrogate").distinct()
+    replaced, old, new = _replaced(documents.select("text"), key)
+    pairs = replaced.select(F.explode(F.arrays_zip(old, new)).alias("pair")).select("pair.*").toDF("value", "surrogate").distinct()
     return pairs.groupBy("surrogate").count().filter("count > 1").select(F.col("surrogate").alias("text"), "count").union(
         pairs.groupBy("value").count().filter("count > 1")
     )

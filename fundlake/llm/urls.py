@@ -72,8 +72,10 @@ def split_name(name: str, weight: dict[str, float], unknown: float) -> list[str]
 
 
 def word_weights(pages: DataFrame, examples: list[tuple[str, bool]]) -> tuple[dict[str, float], float]:
-    """Log probabilities of the words of all addresses, and of an unknown letter."""
-    words = F.explode(F.regexp_extract_all(F.lower("url"), F.lit("[a-z]{2,}"), F.lit(0)))
+    """Log probabilities of the words of all addresses, and of an unknown letter.
+
+    Counted are words in paths and beside hyphens; other names may be several words."""
+    words = F.explode(F.regexp_extract_all(F.lower("url"), F.lit(r"(?<=-|[^/]/)[a-z]{2,}|[a-z]{2,}(?=-)"), F.lit(0)))
     counts = pages.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("times"))
     total = counts.agg(F.sum("times")).first()[0] or 0
     found = Counter({row.word: row.times for row in counts.filter(F.col("times") >= MIN_SHARE * total).collect()})
