@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.keys import calendar_date_key, surrogate_key
 from fundlake.functions.money import MONEY, MONEY_TOTAL, RATIO, cap, ratio
-from fundlake.operators.dimensions import attach_key, flag_latest
+from fundlake.operators.dimensions import flag_latest
 from fundlake.operators.ownership import fund_ownership
 
 _RUN = (Window.unboundedPreceding, Window.currentRow)
@@ -64,13 +64,13 @@ def asof_ownership(valuations: DataFrame, steps: DataFrame, match: str = "asof")
     )
 
 
-def _keys(df: DataFrame, dim_funds: DataFrame, fallback: bool) -> DataFrame:
-    """fund_key by lookup (company extracts may name unknown funds);
-    company_key is the hash of the id, which dim_company holds for every id
-    that reaches a valuation; nav_date_key is a calendar range test."""
-    keyed = attach_key(df, dim_funds, "fund_name", "fund_name", "fund_key", fallback)
-    return keyed.withColumns(
+def _keys(df: DataFrame, fallback: bool) -> DataFrame:
+    """Hashes of names and ids: ownership and scale factors only have funds of
+    the fund extract, so every fund and company that gets here is in its
+    dimension. nav_date_key is a calendar range test."""
+    return df.withColumns(
         {
+            "fund_key": surrogate_key("fund_name"),
             "company_key": surrogate_key("company_id"),
             "nav_date_key": calendar_date_key("nav_date", fallback=fallback),
         }
@@ -96,7 +96,7 @@ def company_nav_by_ownership(
         cap(F.col("ownership_pct"), limit).alias("ownership_pct"),
         F.col("valuation_amount"),
     ).withColumn("company_nav", _times(F.col("valuation_amount"), F.col("ownership_pct")))
-    rows = flag_latest(_keys(rows, dim_funds, True), ["fund_name", "company_id"], "nav_date", "is_current_company")
+    rows = flag_latest(_keys(rows, True), ["fund_name", "company_id"], "nav_date", "is_current_company")
     return rows.select(
         "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
         "nav_date", "ownership_pct", "valuation_amount", "company_nav", "is_current_company",
@@ -135,7 +135,6 @@ def company_nav_by_ownership_all_prior(
     latest = kept.groupBy("fund_name", "company_id").agg(F.max("valuation_date").alias("_latest"))
     keyed = _keys(
         kept.join(latest, ["fund_name", "company_id"]).withColumn("nav_date", F.col("valuation_date")),
-        dim_funds,
         True,
     ).withColumn("is_current_company", F.coalesce(F.col("valuation_date") == F.col("_latest"), F.lit(False)))
     rows = keyed.hint("shuffle_hash").join(prior, ["fund_name", "valuation_date"]).select(
@@ -180,7 +179,7 @@ def company_nav_by_allocation(valuations: DataFrame, scale: DataFrame, dim_funds
         F.col("valuation_date").alias("nav_date"),
         "scale_to_fund", "valuation_amount",
     ).withColumn("company_nav", _times(F.col("valuation_amount"), F.col("scale_to_fund")))
-    rows = flag_latest(_keys(rows, dim_funds, True), ["fund_name", "company_id"], "nav_date", "is_current_company")
+    rows = flag_latest(_keys(rows, True), ["fund_name", "company_id"], "nav_date", "is_current_company")
     return rows.select(
         "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
         "nav_date", "scale_to_fund", "valuation_amount", "company_nav", "is_current_company",
@@ -218,7 +217,7 @@ def company_nav_comparison(
             }
         )
     )
-    rows = flag_latest(_keys(rows, dim_funds, False), ["fund_name", "company_id"], "nav_date", "is_current_company")
+    rows = flag_latest(_keys(rows, False), ["fund_name", "company_id"], "nav_date", "is_current_company")
     return rows.select(
         "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
         "nav_date", "ownership_pct", "valuation_amount", "company_nav_m1", "scale_to_fund",

@@ -160,3 +160,24 @@ def size_checked_broadcast(dim: DataFrame, max_bytes: int | None = None) -> Data
         return dim
     rows = dim.count()
     return F.broadcast(dim) if rows * DIMENSION_ROW_BYTES <= max_bytes else dim
+
+
+def dim_funds_history(staged_funds: DataFrame) -> DataFrame:
+    """The size, sector and geography of each fund with the dates they held.
+
+    Each date's values are its largest known ones, or else carried over; dates
+    on which nothing changes belong to one row."""
+    names = ("fund_size", "sector", "country", "region")
+    known = lambda name: F.when(~F.coalesce(F.col(name).cast("string").isin("", "N/A"), F.lit(True)), F.col(name))
+    days = staged_funds.filter(~is_blank("fund_name") & F.col("transaction_date").isNotNull()).groupBy(
+        entity_name("fund_name").alias("fund_name"), F.col("transaction_date").alias("valid_from")
+    ).agg(*(F.max(known(name)).alias(name) for name in names))
+    by_fund = Window.partitionBy("fund_name").orderBy("valid_from")
+    carried = days.withColumns({name: F.last(name, ignorenulls=True).over(by_fund) for name in names})
+    state, before = F.struct(*names), F.lag("state").over(by_fund)
+    changed = carried.withColumn("state", state).withColumn("new", before.isNull() | ~before.eqNullSafe(F.col("state")))
+    following = F.lead("valid_from").over(by_fund)
+    return changed.filter("new").select(
+        surrogate_key("fund_name").alias("fund_key"), "fund_name", "valid_from", following.alias("valid_to"),
+        *names, following.isNull().alias("is_current"),
+    )

@@ -80,13 +80,14 @@ def reconcile_allocation(method_two: DataFrame, fund_nav: DataFrame) -> DataFram
     )
     nav = fund_nav.select("fund_name", "nav_date", F.col("nav").cast(MONEY_TOTAL).alias("fund_nav"))
     diff = (F.col("allocated_nav") - F.col("fund_nav")).cast("decimal(29,2)")
-    tolerance = F.lit(0.005).cast("decimal(10,3)") * F.col("companies") + F.lit(5e-11).cast(
-        "decimal(20,11)"
-    ) * F.abs(F.col("fund_nav"))
+    # Both sides times 2e10, so that no decimal is rounded.
+    within = F.abs(F.col("difference")) * F.lit(20_000_000_000) <= F.lit(100_000_000) * F.col("companies") + F.abs(
+        F.col("fund_nav")
+    )
     return (
         allocated.join(nav, ["fund_name", "nav_date"], "left")
         .withColumn("difference", diff)
-        .withColumn("reconciles", F.abs(F.col("difference")) <= tolerance)
+        .withColumn("reconciles", within)
         .select("fund_name", "nav_date", "companies", "allocated_nav", "fund_nav", "difference", "reconciles")
     )
 
@@ -122,9 +123,10 @@ def company_rows_without_fund(staged_companies: DataFrame, dim_funds: DataFrame)
         F.when(~is_blank("company_id"), entity_name("company_id")).alias("company"),
     )
     return (
-        rows.join(known, "fund_name", "left_anti")
+        rows.groupBy("fund_name", "company").agg(F.count(F.lit(1)).alias("rows"))
+        .join(known, "fund_name", "left_anti")
         .groupBy("fund_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("company").alias("companies"))
+        .agg(F.sum("rows").alias("rows"), F.count("company").alias("companies"))
     )
 
 
@@ -257,3 +259,55 @@ def fund_nav_by_quarter_and_region(quarter_nav: DataFrame, dim_funds: DataFrame)
         .groupBy("quarter_end", "region")
         .agg(F.count(F.lit(1)).alias("funds"), _sum_or_null("nav").alias("nav"))
     )
+
+
+def _quarter_close(day):
+    return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
+
+
+def company_nav_history_by(method_one: DataFrame, dim_company: DataFrame, column: str, end: str) -> DataFrame:
+    """Holdings and summed Method 1 NAV per value of ``column`` at every quarter end.
+
+    Each holding counts with its latest row from the quarter end on or after
+    that row's date until the one before its next row takes over."""
+    from pyspark.sql import Window
+
+    rows = method_one.select("fund_name", "company_id", "nav_date", "company_nav").repartition("fund_name", "company_id")
+    following = F.lead("nav_date").over(Window.partitionBy("fund_name", "company_id").orderBy("nav_date"))
+    first = _quarter_close(F.col("nav_date"))
+    # The last quarter end before the next row, or the last one of the report.
+    last = F.coalesce(F.add_months(_quarter_close(following), -3), F.lit(end).cast("date"))
+    spans = rows.withColumns({"first": first, "last": F.least(F.last_day(last), F.lit(end).cast("date"))})
+    quarters = spans.filter("first <= last").select(
+        "company_id", "company_nav", F.explode(F.expr("sequence(trunc(first, 'MM'), last, interval 3 months)")).alias("month")
+    )
+    per_company = quarters.groupBy("company_id", F.last_day("month").alias("quarter_end")).agg(
+        F.count(F.lit(1)).alias("holdings"), F.sum("company_nav").alias("company_nav")
+    )
+    attributes = dim_company.filter(F.col("company_key") != UNKNOWN_KEY).select("company_id", column)
+    return per_company.join(attributes, "company_id", "left").groupBy("quarter_end", column).agg(
+        F.sum("holdings").alias("holdings"), _sum_or_null("company_nav").alias("company_nav")
+    )
+
+
+def fund_nav_bridge_by_quarter(quarter_ends: DataFrame, staged_funds: DataFrame) -> DataFrame:
+    """Opening NAV, calls, distributions, revaluation and closing NAV of each quarter."""
+    kind, amount = F.col("transaction_type"), F.col("transaction_amount")
+    flows = staged_funds.filter(~is_blank("fund_name") & kind.isin("CALL", "DISTRIBUTION")).groupBy(
+        entity_name("fund_name").alias("fund_name"), _quarter_close(F.col("transaction_date")).alias("quarter_end")
+    ).agg(F.sum(F.when(kind == "CALL", amount)).alias("called"),
+          F.sum(F.when(kind == "DISTRIBUTION", amount)).alias("distributed"))
+    opening = quarter_ends.select(
+        "fund_name", F.last_day(F.add_months("quarter_end", 3)).alias("quarter_end"), F.col("nav").alias("opening_nav")
+    )
+    closing = quarter_ends.select("fund_name", "quarter_end", F.col("nav").alias("closing_nav"))
+    keys = ["fund_name", "quarter_end"]
+    whole = lambda name: F.coalesce(name, F.lit(0)).cast(MONEY_TOTAL).alias(name)
+    return closing.join(opening, keys).join(flows, keys, "left").select(
+        *keys, F.col("opening_nav").cast(MONEY_TOTAL).alias("opening_nav"), whole("called"), whole("distributed"),
+        F.col("closing_nav").cast(MONEY_TOTAL).alias("closing_nav"),
+    ).select(
+        *keys, "opening_nav", "called", "distributed",
+        (F.col("closing_nav") - F.col("opening_nav") - F.col("called") - F.col("distributed")).cast("decimal(30,2)")
+        .alias("revaluation"), "closing_nav",
+    )

@@ -5,8 +5,8 @@ anywhere in its history (a late valuation re-anchors later days, a late
 flow shifts every later value). The refresh therefore recomputes the whole
 NAV of each *affected* fund — one with at least one new row — from all its
 rows, and keeps every other fund's published rows as they are. The ledger
-read is restricted to affected funds with a semi-join, so work grows with
-the affected funds' history, not with the whole ledger."""
+is summed up to days before it is restricted to affected funds with a
+semi-join."""
 
 from __future__ import annotations
 
@@ -34,12 +34,8 @@ def refresh_fund_nav(published: DataFrame, all_raw: DataFrame, new_raw: DataFram
     published rows."""
     touched = affected_funds(new_raw)
     staged = stage_fund_events(all_raw).filter(~is_blank("fund_name"))
-    staged = staged.join(
-        touched.withColumnRenamed("fund_name", "_fund"),
-        entity_name(staged["fund_name"]) == F.col("_fund"),
-        "left_semi",
-    )
-    series = nav.nav_series_from_ledger(staged)
-    recomputed = nav.fund_nav(series)
+    # Summed up to days first, so that a large fund reaches the join as few rows.
+    days = nav.fund_event_days(staged).join(touched, "fund_name", "left_semi")
+    recomputed = nav.fund_nav(nav.series_from_days(days))
     kept = published.join(touched, "fund_name", "left_anti").select(*recomputed.columns)
     return kept.unionByName(recomputed)

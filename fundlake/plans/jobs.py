@@ -37,7 +37,7 @@ from fundlake.plans.inputs import (
     staged_funds,
 )
 from fundlake.sources import extracts
-from fundlake.sources.sinks import new_work_dir, write_table
+from fundlake.sources.sinks import job_dir, publish, write_table
 from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA, read_table, table_path
 from fundlake.streaming import arrivals, enrich, state
 from fundlake.streaming.sources import read_stream
@@ -164,6 +164,11 @@ def dim_date_with_holidays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dim_date_fiscal(spark: SparkSession, root: str) -> DataFrame:
+    """The whole calendar with fiscal years that start in April."""
+    return calendar.dim_date(spark, fiscal_start_month=4, holidays=read_table(spark, root, "holidays"))
+
+
 def business_day_calendar_numbering(spark: SparkSession, root: str) -> DataFrame:
     cal = calendar.dim_date(spark, holidays=read_table(spark, root, "holidays"), numbering="calendar")
     return cal.filter(F.col("date").isNotNull()).select(
@@ -245,6 +250,11 @@ def portfolio_nav_by_sector(spark: SparkSession, root: str) -> DataFrame:
     return reporting.portfolio_nav_by(_CompanyInputs(spark, root).holdings(), "sector")
 
 
+def company_nav_history_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    c = _CompanyInputs(spark, root)
+    return reporting.company_nav_history_by(c.method_one(), c.dim_company, "sector", QUARTER_END_LIMIT)
+
+
 def portfolio_nav_by_country(spark: SparkSession, root: str) -> DataFrame:
     holdings = _CompanyInputs(spark, root).holdings()
     conformed = reporting.conform_column(holdings, "country", read_table(spark, root, "country_aliases"))
@@ -346,7 +356,7 @@ def company_attribute_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
     raw_c = _raw_companies(spark, root)
-    store = warehouse.TableStore(spark, new_work_dir(spark, "data_tests"))
+    store = warehouse.TableStore(spark, job_dir(spark, "data_tests", root))
     rel = warehouse.relations(spark, _raw_funds(spark, root), raw_c,
                               read_table(spark, root, "holidays"), AS_OF, keep=store)
     for name in ("fact_company_nav_over_time_m_one", "fact_company_nav_over_time_m_two", "fact_company_nav_all"):
@@ -366,6 +376,46 @@ def conform_countries(spark: SparkSession, root: str) -> DataFrame:
     return reporting.conform_values(counted, "country", aliases)
 
 
+# -- published gold tables ---------------------------------------------------
+
+def _publish(spark: SparkSession, root: str, name: str, df: DataFrame, *order: str) -> DataFrame:
+    return publish(df, job_dir(spark, "warehouse", root), name, list(order))
+
+
+def publish_fund_nav(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, root, "fact_fund_nav_over_time", fund_nav(spark, root), "fund_name", "nav_date")
+
+
+def publish_dim_funds(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, root, "dim_funds", dim_funds(spark, root), "fund_name")
+
+
+def publish_dim_company(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, root, "dim_company", dim_company(spark, root), "company_id")
+
+
+def publish_company_nav_by_ownership(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, root, "fact_company_nav_over_time_m_one", company_nav_by_ownership(spark, root),
+                    "fund_name", "company_id", "nav_date")
+
+
+def publish_company_nav_by_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, root, "fact_company_nav_over_time_m_two", company_nav_by_allocation(spark, root),
+                    "fund_name", "company_id", "nav_date")
+
+
+def publish_company_nav_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, root, "fact_company_nav_all", company_nav_comparison(spark, root),
+                    "fund_name", "company_id", "nav_date")
+
+
+def register_fund_events(spark: SparkSession, root: str) -> DataFrame:
+    """The staged ledger, which SQL can then read as ``stg_fund_data``."""
+    staged = stage_fund_events(spark, root)
+    warehouse.register_views({"stg_fund_data": staged})
+    return staged
+
+
 # -- feed monitoring ---------------------------------------------------------
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +447,7 @@ def feed_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, parse, name: str) -> DataFrame:
     rows, bad = parse(read_table(spark, root, "extract_lines"))
-    work = new_work_dir(spark, name)
+    work = job_dir(spark, name, root)
     write_table(bad, os.path.join(work, "quarantine"))
     path = write_table(rows, os.path.join(work, "raw"), sort_by=["file_name", "line_number"])
     return spark.read.parquet(path)
@@ -413,7 +463,7 @@ def ingest_company_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_fund_events(spark: SparkSession, root: str) -> DataFrame:
     clean, quarantined = staging.split_fund_events(staged_funds(spark, root))
-    work = new_work_dir(spark, "fund_ledger")
+    work = job_dir(spark, "fund_ledger", root)
     write_table(clean, os.path.join(work, "ledger"))
     path = write_table(quarantined, os.path.join(work, "quarantine"))
     return spark.read.parquet(path)
@@ -424,7 +474,7 @@ def quarantine_fund_events(spark: SparkSession, root: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.build_warehouse(
         spark, _raw_funds(spark, root), _raw_companies(spark, root),
-        new_work_dir(spark, "warehouse"), holidays=read_table(spark, root, "holidays"),
+        job_dir(spark, "warehouse", root), holidays=read_table(spark, root, "holidays"),
     )
 
 
@@ -433,7 +483,7 @@ def refresh_fund_nav_incremental(spark: SparkSession, root: str) -> DataFrame:
     cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp")
     before = raw.filter(F.col("received_at") < cutoff)
     after = raw.filter(F.col("received_at") >= cutoff)
-    work = new_work_dir(spark, "fund_nav")
+    work = job_dir(spark, "fund_nav", root)
     published_path = write_table(
         nav.fund_nav(nav.nav_series_from_ledger(staging.stage_fund_events(before))),
         os.path.join(work, "published"),
@@ -452,7 +502,7 @@ def _stored_dimension(spark: SparkSession, dim: DataFrame, path: str) -> DataFra
 
 
 def enrich_fund_event_stream(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "enriched_fund_events")
+    work = job_dir(spark, "enriched_fund_events", root)
     dim = _stored_dimension(spark, dimensions.dim_funds(staged_funds(spark, root)), os.path.join(work, "dim_funds"))
     stream = read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA)
     enrich.append_to_sink(enrich.enrich_fund_events(stream, dim), os.path.join(work, "sink"),
@@ -461,7 +511,7 @@ def enrich_fund_event_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_company_valuation_stream(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "enriched_company_events")
+    work = job_dir(spark, "enriched_company_events", root)
     dim_f = _stored_dimension(spark, dimensions.dim_funds(staged_funds(spark, root)), os.path.join(work, "dim_funds"))
     dim_c = _stored_dimension(
         spark, dimensions.dim_company(staged_companies(spark, root)), os.path.join(work, "dim_company")
@@ -473,7 +523,7 @@ def enrich_company_valuation_stream(spark: SparkSession, root: str) -> DataFrame
 
 
 def stream_company_valuations(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "company_valuations")
+    work = job_dir(spark, "company_valuations", root)
     table = state.company_valuation_table(os.path.join(work, "state"))
     stream = read_stream(spark, table_path(root, "company_transactions"), COMPANY_RAW_SCHEMA)
     table.run(stream, os.path.join(work, "checkpoint"))
@@ -481,7 +531,7 @@ def stream_company_valuations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_fund_nav(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "fund_nav_stream")
+    work = job_dir(spark, "fund_nav_stream", root)
     table = state.fund_nav_table(os.path.join(work, "state"))
     stream = read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA)
     table.run(stream, os.path.join(work, "checkpoint"))
@@ -489,7 +539,7 @@ def stream_fund_nav(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "arrival_counts")
+    work = job_dir(spark, "arrival_counts", root)
     rows = arrivals.arrival_rows(
         read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA), "fund"
     ).unionByName(
@@ -519,3 +569,14 @@ def fund_nav_by_quarter_and_region(spark: SparkSession, root: str) -> DataFrame:
         nav.fund_nav_quarter_end(nav_series(spark, root), QUARTER_END_LIMIT),
         dimensions.dim_funds(staged_funds(spark, root)),
     )
+
+
+def fund_nav_bridge_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.fund_nav_bridge_by_quarter(
+        nav.fund_nav_quarter_end(nav_series(spark, root), QUARTER_END_LIMIT), staged_funds(spark, root)
+    )
+
+
+def dim_funds_history(spark: SparkSession, root: str) -> DataFrame:
+    staged = reporting.conform_column(staged_funds(spark, root), "country", read_table(spark, root, "country_aliases"))
+    return dimensions.dim_funds_history(staged)

@@ -9,9 +9,8 @@ profile's schema for ``ops_*`` targets, and ``$CI_SCHEMA`` (default
 
 from __future__ import annotations
 
+import hashlib
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,23 +62,24 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, part
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: ``spark.checkpoint.dir`` of the
-    session, or the context's checkpoint folder.
-
-    Only a local-mode session (one machine, nothing to share) without one
-    gets a fresh folder of its own, registered as its checkpoint folder; on
-    a cluster the setting is required."""
+    session, or the context's checkpoint folder."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="fundlake-local-")
-        spark.sparkContext.setCheckpointDir(path)
-        return spark.sparkContext.getCheckpointDir() or path
-    raise RuntimeError(
-        "set spark.checkpoint.dir to a folder every executor can reach before running jobs that write"
-    )
-
-
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared work folder for one run."""
-    return os.path.join(shared_dir(spark), "fundlake", f"{purpose}-{uuid.uuid4().hex}")
+    if not path:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder every executor can reach before running jobs that write"
+        )
+    return path
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of a job over one folder of landed tables. Another
+    run replaces its tables, and its streams go on where they stopped."""
+    name = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "fundlake", name, job)
+
+
+def publish(df: DataFrame, root: str, name: str, order: list[str], target: str = "prod") -> DataFrame:
+    """Replace a gold table, ordered over all its files, and read it back."""
+    path = gold_path(root, name, target)
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,17 +10,16 @@ from pyspark.sql.types import StructType
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream Parquet files from a landing folder, or a single landed file.
+    """Stream Parquet files from a landed table, be it a folder or a single file.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
     micro-batch."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path) or (path.endswith(".parquet") and not os.path.isdir(path)):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    # A pattern that fits this name alone: unlike a plain path, it may name a file.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_completion(query: StreamingQuery) -> None:
