@@ -217,6 +217,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` in which ``find_leaks`` finds nothing."""
+    """The rows of ``documents`` in which ``find_leaks`` finds nothing.
+
+    Rows with the same id, null included, go together."""
     leaks = find_leaks(documents, benchmark).select("doc_id").distinct()
     return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")

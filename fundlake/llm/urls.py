@@ -21,7 +21,7 @@ RULES = (
 )
 #: Labelled names that the classifier learns from by default.
 BLOCKED = (
-    "casino win", "free bets", "cheap pills", "adult x", "spam farm", "ads track", "poker bonus", "xxx cams", "escort girls",
+    "casino win", "free bets", "cheap pills", "adult", "spam farm", "ads track", "poker bonus", "xxx cams", "escort girls",
     "viagra shop", "payday loans", "slots jackpot", "porn videos", "malware download", "click ads", "replica watches",
 )
 ALLOWED = (
@@ -108,7 +108,7 @@ def judge_pages(pages: DataFrame, rules=RULES, examples: list[tuple[str, bool]]
         rows = []
         for names in zip(host, path):
             words: list[str] = []
-            for name in re.findall("[a-z]+", " ".join(names).lower()):
+            for name in re.findall("[a-z]{2,}", " ".join(names).lower()):
                 if name not in split:
                     split[name] = split_name(name, weight, unknown) if len(name) < 200 else [name]
                 words += split[name]
