@@ -37,7 +37,7 @@ from fundlake.plans.inputs import (
     staged_funds,
 )
 from fundlake.sources import extracts
-from fundlake.sources.sinks import job_dir, publish, write_table
+from fundlake.sources.sinks import job_dir, publish, run_dir, write_table
 from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA, read_table, table_path
 from fundlake.streaming import arrivals, enrich, state
 from fundlake.streaming.sources import read_stream
@@ -447,7 +447,7 @@ def feed_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, parse, name: str) -> DataFrame:
     rows, bad = parse(read_table(spark, root, "extract_lines"))
-    work = job_dir(spark, name, root)
+    work = run_dir(spark, name, root)
     write_table(bad, os.path.join(work, "quarantine"))
     path = write_table(rows, os.path.join(work, "raw"), sort_by=["file_name", "line_number"])
     return spark.read.parquet(path)

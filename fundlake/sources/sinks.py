@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,11 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_dir(spark), "fundlake", name, job)
 
 
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of a job, whose earlier results stay readable."""
+    return os.path.join(job_dir(spark, job, source), uuid.uuid4().hex)
+
+
 def publish(df: DataFrame, root: str, name: str, order: list[str], target: str = "prod") -> DataFrame:
     """Replace a gold table, ordered over all its files, and read it back."""
     path = gold_path(root, name, target)

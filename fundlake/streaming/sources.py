@@ -19,7 +19,7 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A pattern that fits this name alone: unlike a plain path, it may name a file.
     path = path.rstrip("/")
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(path if path[-1] in "*?]}" else f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_completion(query: StreamingQuery) -> None:
