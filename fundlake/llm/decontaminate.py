@@ -138,7 +138,8 @@ def _search_block(documents: DataFrame, items: DataFrame, known: list) -> DataFr
     weight = np.maximum(own.astype(float), np.log((total * COMMON + 1) / (counts + 1)))
     if not weight.any():
         weight[:] = 1.0
-    basis = latent_basis(items, vocabulary, weight, DIMENSIONS).astype(np.float32)
+    # As many passages can't span more dimensions than there are of them.
+    basis = latent_basis(items, vocabulary, weight, min(DIMENSIONS, len(texts))).astype(np.float32)
     latent = np.stack([_weights(words, weight) @ basis for words in texts]).astype(np.float32)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     projected = basis * weight[:, None].astype(np.float32)
