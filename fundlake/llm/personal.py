@@ -4,8 +4,9 @@ E-mail addresses, telephone, card and account numbers, IPv4 addresses and names
 after a title are found by patterns. Each is replaced by a value made from it with a secret
 key: its characters go through four rounds in which one half of them shifts the
 other. Digits become digits, vowels vowels and consonants consonants of the same
-script and case, the separators stay, and so do the title and the last letter of a
-name, which carry its gender. As every round can be undone, two different values
+script and case, the separators stay, and so do the title and the last letter of each
+name, which carry its gender. First and last names are replaced one by one, so that a
+person named in full here and by the last name there stays the same person. As every round can be undone, two different values
 never get the same surrogate, and one value gets the same surrogate in every
 document; ``clashes`` checks both over a whole table. Nothing is shuffled."""
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)++"
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
@@ -48,7 +49,8 @@ def _shifted(half: Column, digest: Column) -> Column:
             moved = F.when(at > 0, F.substring(F.lit(group), (at - 1 + by) % len(group) + 1, F.lit(1))).otherwise(moved)
         return moved
 
-    return F.array_join(F.transform(F.split(half, ""), move), "")
+    # An empty text splits into one empty part, which is in every group.
+    return F.when(half == "", half).otherwise(F.array_join(F.transform(F.split(half, ""), move), ""))
 
 
 def _with(value: Column, use) -> Column:
@@ -113,7 +115,7 @@ def _card(value: Column, key: str) -> Column:
 def surrogate(value: Column, key: str) -> Column:
     """The surrogate of one found value."""
     title = F.regexp_extract(value, "^" + TITLE, 0)
-    name = F.substring(value, F.length(title) + 1, F.length(value))
+    names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
     country = F.regexp_extract(value, r"^\+[0-9]+[ .-]", 0)
     mail = lambda side: F.split_part(value, F.lit("@"), F.lit(side))
     host = F.regexp_extract(mail(2), r"^(.*)(\.[^.]*)$", 1)
@@ -122,8 +124,8 @@ def surrogate(value: Column, key: str) -> Column:
             scrambled(mail(1), key, "mailbox"), F.lit("@"), scrambled(host, key, "host"),
             F.regexp_extract(mail(2), r"\.[^.]*$", 0)))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
-        .when(title != "", F.concat(
-            title, scrambled(F.substring(name, F.lit(1), F.length(name) - 1), key, "name"), F.substring(name, -1, 1)))
+        .when(title != "", F.concat(title, F.array_join(F.transform(names, lambda name: F.concat(
+            scrambled(F.substring(name, F.lit(1), F.length(name) - 1), key, "name"), F.substring(name, -1, 1))), " ")))
         .when(value.rlike(f"^{CARD}$"), _card(value, key))
         .otherwise(F.concat(country, scrambled(
             F.substring(value, F.length(country) + 1, F.length(value)), key, "number")))

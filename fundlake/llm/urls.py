@@ -31,6 +31,8 @@ ALLOWED = (
 )
 #: Words with a smaller share of all words are left out, so at most a hundred thousand are kept.
 MIN_SHARE = 1e-5
+#: Letters of the longest word that a name is split into.
+LONGEST = 24
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,13 +58,13 @@ def split_name(name: str, weight: dict[str, float], unknown: float) -> list[str]
     """The most probable words whose letters make up a name.
 
     ``weight`` has log probabilities. A run of letters that is no known word costs
-    ``unknown`` for each letter and once more, so known words are preferred."""
-    longest = max(map(len, weight), default=1)
+    ``unknown`` for each letter and once more, so known words are preferred. Time
+    grows with the name's length only, as no word has more than LONGEST letters."""
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         best.append(max(
             (best[start][0] + weight.get(name[start:end], unknown * (end - start + 1)), start)
-            for start in range(max(0, end - max(longest, 24)), end)
+            for start in range(max(0, end - LONGEST), end)
         ))
     words, end = [], len(name)
     while end:
@@ -76,7 +78,7 @@ def word_weights(pages: DataFrame, examples: list[tuple[str, bool]]) -> tuple[di
 
     Counted are words in paths and beside hyphens; other names may be several words."""
     words = F.explode(F.regexp_extract_all(F.lower("url"), F.lit(r"(?<=-|[^/]/)[a-z]{2,}|[a-z]{2,}(?=-)"), F.lit(0)))
-    counts = pages.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("times"))
+    counts = pages.select(words.alias("word")).filter(F.length("word") <= LONGEST).groupBy("word").agg(F.count("*").alias("times"))
     total = counts.agg(F.sum("times")).first()[0] or 0
     found = Counter({row.word: row.times for row in counts.filter(F.col("times") >= MIN_SHARE * total).collect()})
     found.update(word for name, _ in examples for word in name.split())
@@ -110,7 +112,7 @@ def judge_pages(pages: DataFrame, rules=RULES, examples: list[tuple[str, bool]]
             words: list[str] = []
             for name in re.findall("[a-z]{2,}", " ".join(names).lower()):
                 if name not in split:
-                    split[name] = split_name(name, weight, unknown) if len(name) < 200 else [name]
+                    split[name] = split_name(name, weight, unknown)
                 words += split[name]
             rows.append((words, prior + sum(odds.get(word, 0.0) for word in words)))
         return pd.DataFrame(rows, columns=["words", "odds"])
