@@ -14,7 +14,7 @@ the fund's raw events."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.keys import CALENDAR_END, calendar_date_key, surrogate_key
@@ -25,6 +25,18 @@ from fundlake.operators.staging import FLOW_TYPES
 _RUN = (Window.unboundedPreceding, Window.currentRow)
 
 
+def _valuation_rank() -> Column:
+    """Smallest for the valuation that counts among those of a fund and day."""
+    idx, amt = F.col("transaction_index"), F.col("transaction_amount")
+    return F.struct(
+        F.when(idx.isNull(), 1).otherwise(0).alias("k1"),
+        (-idx).alias("k2"),
+        F.when(amt.isNull(), 1).otherwise(0).alias("k3"),
+        (-amt).alias("k4"),
+        amt.alias("amount"),
+    )
+
+
 def fund_event_days(staged: DataFrame) -> DataFrame:
     """One row per (fund, day) with a valuation or a flow, in one pass.
 
@@ -40,14 +52,7 @@ def fund_event_days(staged: DataFrame) -> DataFrame:
     )
     is_val = t == "VALUATION"
     is_flow = t.isin(*FLOW_TYPES)
-    idx, amt = F.col("transaction_index"), F.col("transaction_amount")
-    rank = F.struct(
-        F.when(idx.isNull(), 1).otherwise(0).alias("k1"),
-        (-idx).alias("k2"),
-        F.when(amt.isNull(), 1).otherwise(0).alias("k3"),
-        (-amt).alias("k4"),
-        amt.alias("amount"),
-    )
+    amt, rank = F.col("transaction_amount"), _valuation_rank()
     days = rows.groupBy(
         entity_name("fund_name").alias("fund_name"), F.col("transaction_date").alias("nav_date")
     ).agg(
@@ -249,3 +254,46 @@ def fund_nav_quarter_end(series: DataFrame, end: str) -> DataFrame:
             "nav",
         )
     )
+
+
+def fund_nav_restatements(staged: DataFrame, quarter_ends: DataFrame, end: str, days: int = 30) -> DataFrame:
+    """Each quarter-end NAV beside the one known ``days`` days after it.
+
+    ``staged`` is the fund ledger with ``received_at``, ``quarter_ends`` its
+    :func:`fund_nav_quarter_end` through ``end``. A row counts from the first
+    quarter end on that is not before its own date and at most ``days`` days
+    before its arrival. Rows are summed per fund, day and that quarter before
+    they are repeated for the later quarter ends, so what a fund and quarter
+    end hold is bounded by the calendar, not by the fund's events."""
+    t, end_date = F.col("transaction_type"), F.lit(end).cast("date")
+    arrived = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    known = _quarter_index(F.greatest(F.col("transaction_date"), F.date_sub(arrived, days)))
+    last = _quarter_index(end_date) - F.when(_quarter_end(_quarter_index(end_date)) > end_date, 1).otherwise(0)
+    rows = staged.filter(
+        t.isin("VALUATION", *FLOW_TYPES) & F.col("transaction_date").isNotNull() & ~is_blank("fund_name")
+    )
+    day = F.datediff("transaction_date", F.lit("1970-01-01").cast("date"))
+    parts = rows.groupBy(entity_name("fund_name").alias("fund_name"), day.alias("day"), known.alias("known")).agg(
+        F.min(F.when(t == "VALUATION", _valuation_rank())).alias("best"),
+        F.coalesce(F.sum(F.when(t.isin(*FLOW_TYPES), F.col("transaction_amount"))), F.lit(0)).alias("flow"),
+    )
+    at_quarter = parts.filter(F.col("known") <= last).withColumn("q", F.explode(F.sequence("known", last)))
+    # The latest day with a valuation comes first, then the one that counts on it.
+    anchor = F.min(F.when(F.col("best").isNotNull(), F.struct((-F.col("day")).alias("before"), "best")))
+    reported = (
+        at_quarter.withColumn("anchor", anchor.over(Window.partitionBy("fund_name", "q")))
+        .filter(F.col("day") >= -F.col("anchor.before"))
+        .groupBy("fund_name", "q")
+        .agg(F.min("anchor").alias("anchor"), F.sum("flow").alias("flows"))
+        .select(
+            "fund_name",
+            _quarter_end(F.col("q")).alias("quarter_end"),
+            F.date_add(F.lit("1970-01-01").cast("date"), -F.col("anchor.before")).alias("reported_anchor"),
+            (F.col("anchor.best.amount") + F.col("flows")).cast(MONEY_TOTAL).alias("reported_nav"),
+        )
+    )
+    return quarter_ends.join(reported, ["fund_name", "quarter_end"], "left").select(
+        "fund_name", "quarter_end", "reported_anchor", "reported_nav", "valuation_date_anchor", "nav",
+        (F.col("nav") - F.col("reported_nav")).alias("restatement"),
+        (~F.col("nav").eqNullSafe(F.col("reported_nav"))).alias("is_restated"),
+    )

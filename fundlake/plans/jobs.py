@@ -20,10 +20,12 @@ from fundlake.operators import (
     dimensions,
     flows,
     monitoring,
+    names,
     nav,
     ownership,
     quality,
     reporting,
+    returns,
     staging,
     valuations,
 )
@@ -376,6 +378,12 @@ def conform_countries(spark: SparkSession, root: str) -> DataFrame:
     return reporting.conform_values(counted, "country", aliases)
 
 
+def conform_fund_names(spark: SparkSession, root: str) -> DataFrame:
+    return names.conform_fund_names(
+        _raw_funds(spark, root).select("fund_name").unionByName(_raw_companies(spark, root).select("fund_name"))
+    )
+
+
 # -- published gold tables ---------------------------------------------------
 
 def _publish(spark: SparkSession, root: str, name: str, df: DataFrame, *order: str) -> DataFrame:
@@ -554,6 +562,15 @@ def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- investor reporting ------------------------------------------------------
 
+def fund_irr(spark: SparkSession, root: str) -> DataFrame:
+    return returns.fund_irr(fund_nav_as_of(spark, root), daily_net_flows(spark, root))
+
+
+def fund_nav_restatements(spark: SparkSession, root: str) -> DataFrame:
+    staged = staging.stage_fund_events(_raw_funds(spark, root), keep=("received_at",))
+    return nav.fund_nav_restatements(staged, fund_nav_quarter_end(spark, root), QUARTER_END_LIMIT)
+
+
 def fund_performance_multiples(spark: SparkSession, root: str) -> DataFrame:
     return reporting.fund_performance_multiples(
         staged_funds(spark, root), nav.fund_nav_as_of(nav_series(spark, root), REPORT_DATE), REPORT_DATE
