@@ -46,6 +46,8 @@ from fundlake.streaming.sources import read_stream
 
 # Arrival time from which rows count as new for the incremental refresh.
 REFRESH_CUTOFF = "2025-01-01T00:00:00Z"
+# Most files that one micro-batch of a stream-maintained table takes.
+FILES_PER_BATCH = 1000
 
 
 # -- staging -----------------------------------------------------------------
@@ -533,7 +535,7 @@ def enrich_company_valuation_stream(spark: SparkSession, root: str) -> DataFrame
 def stream_company_valuations(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "company_valuations", root)
     table = state.company_valuation_table(os.path.join(work, "state"))
-    stream = read_stream(spark, table_path(root, "company_transactions"), COMPANY_RAW_SCHEMA)
+    stream = read_stream(spark, table_path(root, "company_transactions"), COMPANY_RAW_SCHEMA, FILES_PER_BATCH)
     table.run(stream, os.path.join(work, "checkpoint"))
     return table.read(spark)
 
@@ -541,7 +543,7 @@ def stream_company_valuations(spark: SparkSession, root: str) -> DataFrame:
 def stream_fund_nav(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "fund_nav_stream", root)
     table = state.fund_nav_table(os.path.join(work, "state"))
-    stream = read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA)
+    stream = read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA, FILES_PER_BATCH)
     table.run(stream, os.path.join(work, "checkpoint"))
     return table.read(spark)
 

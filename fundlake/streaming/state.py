@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import entity_name, is_blank
 from fundlake.operators import nav, valuations
 from fundlake.operators.staging import stage_company_events, stage_fund_events
+from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA
 from fundlake.streaming.sources import run_to_completion
 
 # Defaults sized for a small deployment; a large one raises the bucket count
 # and may slice by month ("yyyyMM") instead of year.
 DEFAULT_BUCKETS = 8
 DEFAULT_PERIOD = "yyyy"
+# Tasks that share the rows of one slice when it is written.
+WRITERS = 4
 
 
 def bucket_of(cols: list[Column], buckets: int) -> Column:
@@ -44,9 +47,10 @@ def slice_of(bucket: Column, day: Column, period: str = DEFAULT_PERIOD) -> Colum
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the partitions present in ``df``, one file per partition."""
+    """Replace the partitions present in ``df``; several tasks write each, as
+    one large fund may fill most of a slice."""
     (
-        df.repartition(*partition_by)
+        df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(WRITERS)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -89,7 +93,14 @@ class _Maintained:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
+    def of_all(self, raw: DataFrame) -> DataFrame:
+        """What the table holds once all of the raw rows have arrived."""
+        raise NotImplementedError
+
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table so far; empty while no usable row has arrived."""
+        if not _exists(spark, self.table):
+            return self.of_all(spark.createDataFrame([], self.raw_schema))
         return spark.read.parquet(self.table).drop("slice", "bucket")
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
@@ -106,6 +117,11 @@ class CompanyValuationTable(_Maintained):
     """One valuation per (fund, company, day) under the lowest-index rule,
     kept equal to the batch result over all rows seen so far."""
 
+    raw_schema = COMPANY_RAW_SCHEMA
+
+    def of_all(self, raw: DataFrame) -> DataFrame:
+        return valuations.company_valuations(stage_company_events(raw))
+
     def _prepare(self, batch: DataFrame) -> DataFrame:
         staged = stage_company_events(batch).filter(
             (F.col("transaction_type") == "VALUATION")
@@ -134,10 +150,15 @@ class FundNavTable(_Maintained):
     touched buckets rebuild their funds' NAV from those day rows, so late
     valuations and flows revise or remove earlier rows."""
 
+    raw_schema = FUND_RAW_SCHEMA
+
     def __init__(self, root: str, buckets: int, period: str = DEFAULT_PERIOD):
         super().__init__(root, buckets, period)
         self.days = os.path.join(root, "days")
 
+    def of_all(self, raw: DataFrame) -> DataFrame:
+        return nav.fund_nav(nav.nav_series_from_ledger(stage_fund_events(raw)))
+
     def _prepare(self, batch: DataFrame) -> DataFrame:
         staged = stage_fund_events(batch).filter(
             F.col("transaction_type").isin("VALUATION", "CALL", "DISTRIBUTION")

@@ -55,11 +55,13 @@ def test_restatements_equal_quarter_ends_of_known_rows(spark, sf_small):
 
 
 def test_name_masters(spark):
-    rows = ["Café  One", " café one\t", "CAFÉ ONE", "CAFÉ ONE", None, " ", "　", "b", "B ", "b\t", "\tb"]
+    rows = [
+        "Café  One", " café one\t", "CAFÉ ONE", "CAFÉ ONE", unicodedata.normalize("NFD", "Café One"), None, " ", "\u3000", "b", "B ", "b\t", "\tb",
+    ]
     found = {r.fund_name: r for r in names.conform_fund_names(spark.createDataFrame([(r,) for r in rows], "fund_name string")).collect()}
-    assert set(found) == {"CAFÉ  ONE", "CAFÉ ONE\t", "CAFÉ ONE", "B", "B\t", "\tB"}
+    assert set(found) == {unicodedata.normalize("NFD", "CAFÉ ONE"), "CAFÉ  ONE", "CAFÉ ONE\t", "CAFÉ ONE", "B", "B\t", "\tB"}
     cafe = unicodedata.normalize("NFC", "CAFÉ ONE")
-    assert all(r.match_key == cafe and r.master_name == "CAFÉ ONE" for name, r in found.items() if name[0] == "C")
+    assert all(r.match_key == cafe and r.master_name == "CAFÉ ONE" for name, r in found.items() if name[0] == "C")
     assert found["B"].rows == 2 and found["\tB"].master_name == "B" and [r.is_master for r in found.values()].count(True) == 2
 
 

@@ -100,3 +100,24 @@ def test_arrival_counts_equal_batch(spark, sf_small, run_dir):
     assert _rows(spark.read.parquet(sink).select(*want.columns)) == _rows(want)
     daily = monitoring.daily_arrivals(raw, "fund")
     assert _rows(daily) == _rows(want.select("extract", "arrival_day", "rows"))
+
+
+def test_maintained_tables_before_the_first_row_and_with_one_large_fund(spark, work_dir):
+    """The fund's events are made up for the test."""
+    table = state.company_valuation_table(os.path.join(work_dir, "nothing-yet", "company"))
+    assert table.read(spark).count() == 0 and "valuation_date" in table.read(spark).columns
+    large = state.fund_nav_table(os.path.join(work_dir, "large-fund"))
+    assert large.read(spark).count() == 0
+    raw = spark.range(2000).selectExpr(
+        "'one fund' fund_name", "'1,000' fund_size", "if(id % 2 = 0, 'Valuation', 'Call') transaction_type", "'1' transaction_index",
+        "date_format(date_add(date '2021-01-01', cast(id % 300 as int)), 'dd/MM/yyyy') transaction_date",
+        "cast(id as string) transaction_amount", "'x' sector", "'y' country", "'z' region", "timestamp '2022-01-01' received_at",
+    )
+    # As in a stream; elsewhere Spark would join such small partitions again.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        large.apply_batch(raw, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(spark.read.parquet(large.ledger).inputFiles()) > 1
+    assert sorted(large.read(spark).collect()) == sorted(large.of_all(raw).collect())
