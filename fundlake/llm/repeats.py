@@ -36,7 +36,7 @@ ALONE, LOWER, MIXED = 0, 1, 2
 #: Stands for a null id: such documents come last.
 LAST = (1 << 63) - 1
 #: Types of what is kept for a shard: windows, then for each block document, start, size, anchor and hash.
-KINDS = (np.uint64, np.int32, np.int32, np.int32, np.uint64, np.uint32)
+KINDS = (np.uint64, np.int32, np.int32, np.int32, np.uint64, np.uint64)
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +125,7 @@ def _ask_blocks(docs: pd.DataFrame, buckets: int) -> pd.DataFrame:
 def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     """LOWER if a lower shard has the block; else MIXED if its anchor has others."""
     anchor, start = joined(rows, "keys", np.uint64)
-    block, _ = joined(rows, "blocks", np.uint32)
+    block, _ = joined(rows, "blocks", np.uint64)
     shard = np.repeat(rows["shard"].to_numpy(), np.diff(start))
     order = np.lexsort((shard, block, anchor))
     new_anchor = np.r_[True, anchor[order][1:] != anchor[order][:-1]][: len(order)]
