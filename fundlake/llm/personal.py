@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type and format.
 
-E-mail addresses, telephone, card and account numbers, IPv4 addresses and names
-after a title are found by patterns. Each is replaced by a value made from it with a secret
+E-mail addresses, telephone, card, account and national identity numbers, IPv4
+addresses and names are found by patterns. A name follows a title or begins with a
+common first name; its words are then found in the rest of the text too. Each is replaced by a value made from it with a secret
 key: its characters go through four rounds in which one half of them shifts the
 other. Digits become digits, vowels vowels and consonants consonants of the same
 script and case, the separators stay, and so do the title and the last letter of each
@@ -18,12 +19,71 @@ from pyspark.sql import functions as F
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)++"
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])"
-PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])"
+_GAP = "[ ./()-]{0,2}"
+PHONE = "(?<![0-9.,+])(?:" + "|".join((
+    # With a country code: North America, France, Spain, others.
+    *(rf"(?:\+|00){code}(?:{_GAP}[0-9]){{{size}}}(?![0-9])" for code, size in (("1", "10"), ("33", "9"), ("34", "9"), ("[2-9]", "7,13"))),
+    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
+    # France by pairs, Germany and Britain after an area code, Spain.
+    r"0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}|[0-9]{8})(?![0-9])",
+    r"(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?[/-] ?| ))[0-9]{3,8}(?:[ -][0-9]{2,4}){0,2}(?![0-9])",
+    r"[6-9][0-9]{2}(?: [0-9]{3} [0-9]{3}|(?: [0-9]{2}){3})(?![ .,]?[0-9])|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2}(?![ .,]?[0-9])",
+)) + ")"
+#: United States, Spain (citizens and residents), Britain, Germany (pension and tax). French ones look like cards.
+IDENTITY = "(?<![0-9A-Za-z.,-])(?:" + "|".join((
+    "[0-9]{3}-[0-9]{2}-[0-9]{4}", "[0-9]{8}-?[A-Z]", "[XYZ]-?[0-9]{7}-?[A-Z]", "[A-Z]{2}(?: ?[0-9]{2}){3} ?[A-D]",
+    "[0-9]{2} ?[0-9]{6} ?[A-Z] ?[0-9]{3}", "[1-9][0-9](?: [0-9]{3}){3}",
+)) + ")(?![0-9A-Za-z]|[.,-][0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
-TITLE = r"(?<![\p{L}])(?:Mrs|Mr|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Señora|Señor|Господин|Госпожа)\.? "
-NAME = TITLE + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
-ANY = "|".join((EMAIL, ADDRESS, PHONE, CARD, ACCOUNT, NAME))
+TITLE = (
+    r"(?<![\p{L}\p{M}])(?:(?:Mrs|Mr|Ms|Mx|Miss|Mister|Sir|Dame|Rev|Dr|Prof|Professor|Doctor|Doctora|Docteur|Professeur|Profesora|Profesor"
+    r"|Herrn|Herr|Hr|Frau|Fräulein|Doktor|Mme|Mlle|Monsieur|Madame|Mademoiselle|Maître|Señora|Señorita|Señor|Srta|Sra|Sr|Don|Doña"
+    r"|Господин|Госпожа)\.? |(?:M|Fr|Dra|D|Dña)\. )+"
+)
+#: First names that are hardly ever anything else at the start of two capitalised words.
+FIRST_NAMES = """
+Alice Amanda Amy Andrew Anthony Ashley Barbara Benjamin Betty Brian Carol Charles Christopher Daniel David Deborah Donald Donna
+Dorothy Edward Elizabeth Emily Emma Eric George Helen Henry Jack Jacob James Jason Jeffrey Jennifer Jessica John Jonathan Joseph
+Joshua Karen Kenneth Kevin Kimberly Larry Laura Linda Lisa Margaret Mary Matthew Megan Melissa Michael Michelle Nancy Nicholas
+Nicole Olivia Pamela Patricia Patrick Paul Peter Rachel Rebecca Richard Robert Ronald Ruth Ryan Samantha Samuel Sandra Sarah
+Scott Sharon Sophia Stephanie Stephen Steven Susan Thomas Timothy Tom William
+Andrea Andreas Angelika Anja Anke Anna Anne Bernd Birgit Brigitte Christian Christina Claudia Dieter Dirk Elke Erika Felix Florian
+Franz Friedrich Fritz Gabriele Gisela Günter Günther Hans Heike Heinrich Heinz Helga Helmut Holger Ingrid Jan Jens Johann Johannes Jonas
+Jörg Julia Jürgen Karin Karl Katharina Katrin Klaus Kurt Lars Leon Lukas Manfred Maria Markus Martin Martina Matthias Max Monika
+Nina Otto Petra Rainer Ralf Renate Sabine Sebastian Silke Stefan Stefanie Susanne Sven Thorsten Tobias Torsten Ulrich Ulrike Ursula
+Ute Uwe Walter Werner Wilhelm Wolfgang
+Adrien Alain Amélie Antoine Aurélie Bernard Camille Caroline Catherine Cécile Céline Chantal Charlotte Chloé Christine Christophe
+Claire Claude Denis Didier Élodie Émilie Éric Étienne Fabien François Françoise Frédéric Gérard Guillaume Guy Hélène Henri Hugo
+Isabelle Jacqueline Jacques Jean Jeanne Jérôme Julie Julien Laurent Léa Louis Louise Luc Lucas Madeleine Manon Marc Marcel Marie
+Marion Mathieu Maxime Michel Monique Nathalie Nicolas Olivier Pascal Patrice Philippe Pierre René Sébastien Sophie Stéphane
+Sylvie Thérèse Thierry Valérie Véronique Vincent Virginie Xavier Yves
+Alberto Alejandro Alfonso Álvaro Ana Andrés Ángel Antonia Antonio Beatriz Carlos Carmen Cristina Diego Eduardo Elena Enrique
+Esteban Eva Fernando Francisco Gabriel Gonzalo Guillermo Ignacio Inés Isabel Javier Jesús Joaquín Jorge José Josefa Juan Juana Lucía
+Luis Manuel Marcos Margarita María Mariana Mario Marta Mateo Mercedes Miguel Montserrat Nuria Óscar Pablo Paula Pedro Pilar
+Rafael Ramón Raquel Raúl Ricardo Roberto Rocío Rodrigo Rosa Rubén Salvador Santiago Sergio Sofía Susana Teresa Tomás Vicente
+""".split()
+_WORD = r"(?:[ODL]['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+"
+_INITIALS = r"(?:(?:\p{Lu}\.[ -]?)*\p{Lu}\. ?)"
+_LINKS = "(?:(?:von|vom|zu|zum|zur|van|der|den|de|del|la|las|los|du|des|le|di|da|y|e) ){0,3}"
+NAME = rf"{TITLE}{_INITIALS}?{_LINKS}{_WORD}(?: {_INITIALS}?{_LINKS}{_WORD}){{0,2}}"
+
+
+def _first_names() -> str:
+    """One pattern for the list, by first letters, so that most places are left at once."""
+    tails: dict[str, list[str]] = {}
+    for name in sorted(set(FIRST_NAMES), reverse=True):
+        tails.setdefault(name[0], []).append(name[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in tails.items()) + ")"
+
+
+PERSON = (
+    rf"(?<![\p{{L}}\p{{M}}])(?=\p{{Lu}}){_first_names()}(?:-{_first_names()})?"
+    rf" (?:{_first_names()} )?{_INITIALS}?{_LINKS}{_WORD}"
+)
+ANY = "|".join((EMAIL, ADDRESS, IDENTITY, PHONE, CARD, ACCOUNT, NAME, PERSON))
+#: What a country code takes of a telephone number; it stays.
+COUNTRY = r"^(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?=.{7})"
 
 #: Characters that take each other's place.
 GROUPS = (
@@ -116,7 +176,7 @@ def surrogate(value: Column, key: str) -> Column:
     """The surrogate of one found value."""
     title = F.regexp_extract(value, "^" + TITLE, 0)
     names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
-    country = F.regexp_extract(value, r"^\+[0-9]+[ .-]", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     mail = lambda side: F.split_part(value, F.lit("@"), F.lit(side))
     host = F.regexp_extract(mail(2), r"^(.*)(\.[^.]*)$", 1)
     return (
@@ -124,17 +184,29 @@ def surrogate(value: Column, key: str) -> Column:
             scrambled(mail(1), key, "mailbox"), F.lit("@"), scrambled(host, key, "host"),
             F.regexp_extract(mail(2), r"\.[^.]*$", 0)))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
-        .when(title != "", F.concat(title, F.array_join(F.transform(names, lambda name: F.concat(
-            scrambled(F.substring(name, F.lit(1), F.length(name) - 1), key, "name"), F.substring(name, -1, 1))), " ")))
+        .when(~value.rlike("[0-9]"), F.concat(title, F.array_join(F.transform(names, lambda name: F.when(
+            name.rlike(r"^\p{Lu}"), F.concat(
+                scrambled(F.substring(name, F.lit(1), F.length(name) - 1), key, "name"), F.substring(name, -1, 1))
+        ).otherwise(name)), " ")))
         .when(value.rlike(f"^{CARD}$"), _card(value, key))
         .otherwise(F.concat(country, scrambled(
             F.substring(value, F.length(country) + 1, F.length(value)), key, "number")))
     )
 
 
-def found_values(text: Column) -> Column:
-    """All personal values of a text in order; texts without digit, @ or title are not searched."""
-    return F.when(text.rlike("[0-9@]|" + TITLE), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(
+def patterns(text: Column) -> Column:
+    """The pattern of all values of a text: ANY, and the words of its titled names wherever they stand."""
+    titled = F.regexp_extract_all(text, F.lit(NAME), F.lit(0))
+    words = F.flatten(F.transform(titled, lambda name: F.regexp_extract_all(
+        F.regexp_replace(name, "^" + TITLE, ""), F.lit(_WORD), F.lit(0))))
+    known = F.array_join(F.reverse(F.array_sort(F.array_distinct(F.filter(words, lambda word: F.length(word) > 2)))), "|")
+    own = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}])(?:"), known, F.lit(r")(?![\p{L}\p{M}])"))
+    return F.when(text.rlike(TITLE) & (known != ""), own).otherwise(F.lit(ANY))
+
+
+def found_values(text: Column, pattern: Column) -> Column:
+    """All personal values of a text in order; texts without digit, @ or name are not searched."""
+    return F.when(text.rlike(f"[0-9@]|{TITLE}|{PERSON}"), F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(
         F.array().cast("array<string>")
     )
 
@@ -150,16 +222,16 @@ def _replaced(documents: DataFrame, key: str) -> tuple[DataFrame, str, str]:
     """The documents with new texts, and the names of two more columns: the
     values found and their surrogates."""
     # Longer than any name of the input, so neither can hide one of its columns.
-    old, new = (name + "_" * max(map(len, documents.columns)) for name in ("found", "surrogates"))
+    old, new, own = (name + "_" * max(map(len, documents.columns)) for name in ("found", "surrogates", "pattern"))
     text = F.col("text")
-    pieces = F.split(text, ANY, -1)
+    pieces = F.split(text, F.col(own), -1)
     joined = F.concat(
         pieces[0], F.array_join(F.zip_with(F.col(new), F.slice(pieces, F.lit(2), F.size(pieces)), lambda a, b: F.concat(a, b)), "")
     )
     return (
-        documents.withColumn(old, found_values(text))
+        documents.withColumn(own, patterns(text)).withColumn(old, found_values(text, F.col(own)))
         .withColumn(new, F.transform(old, lambda value: surrogate(value, key)))
-        .withColumn("text", F.when(F.size(old) > 0, joined).otherwise(text))
+        .withColumn("text", F.when(F.size(old) > 0, joined).otherwise(text)).drop(own)
     ), old, new
 
 
