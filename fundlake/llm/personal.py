@@ -13,11 +13,13 @@ document; ``clashes`` checks both over a whole table. Nothing is shuffled."""
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)++"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)++"
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])"
 _GAP = "[ ./()-]{0,2}"
 PHONE = "(?<![0-9.,+])(?:" + "|".join((
@@ -85,7 +87,7 @@ ANY = "|".join((EMAIL, ADDRESS, IDENTITY, PHONE, CARD, ACCOUNT, NAME, PERSON))
 #: What a country code takes of a telephone number; it stays.
 COUNTRY = r"^(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?=.{7})"
 
-#: Characters that take each other's place.
+#: Characters that take each other's place; ``_alphabets`` has those of other letters.
 GROUPS = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
     "àâäáãåéèêëíìîïóòôöõúùûü", "çñß", "ÀÂÄÁÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜ", "ÇÑ",
@@ -94,16 +96,51 @@ GROUPS = (
 ROUNDS = 4
 
 
+def _alphabets() -> str:
+    """Groups of all other letters and digits by script, kind and code page, with a space between.
+
+    Left out are runs of 64 letters that share all but the last byte, as in Chinese and
+    Korean: they are a group by that byte."""
+    listed, groups = set("".join(GROUPS)), {}
+    for start in range(0x80, 0x33480, 64):
+        kinds = [unicodedata.category(chr(code)) for code in range(start, start + 64)]
+        if set(kinds) == {"Lo"}:
+            continue
+        for code, kind in enumerate(kinds, start):
+            if kind[0] in "LN" and chr(code) not in listed:
+                groups.setdefault((unicodedata.name(chr(code), "").split(" ")[0], kind, code >> 8), []).append(chr(code))
+    # A letter alone in its group joins others of its kind.
+    merged: dict[object, list[str]] = {}
+    for key, chars in groups.items():
+        merged.setdefault(key if len(chars) > 1 else key[1].replace("Nl", "No"), []).extend(chars)
+    return " ".join(map("".join, merged.values()))
+
+
+ALPHABETS = _alphabets()
+
+
 def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("\x1f", F.lit(key), *parts), 256)
 
 
+def _moved_letter(char: Column, by: Column) -> Column:
+    """A letter that GROUPS lack, moved within its alphabet or by its last byte."""
+    group = F.call_function(
+        "regexp_extract", F.lit(ALPHABETS), F.concat(F.lit("(?<![^ ])(?=[^ ]*"), char, F.lit(")[^ ]+")), F.lit(0)
+    )
+    code = F.hex(char)
+    last = F.conv(F.substring(code, -2, 2), 16, 10).cast("int")
+    near = F.decode(F.unhex(F.concat(F.substring(code, F.lit(1), F.length(code) - 2), F.hex((last + by) % 64 + 128))), "UTF-8")
+    return _with(group, lambda letters: F.when(letters == "", near).otherwise(
+        F.substring(letters, (F.instr(letters, char) - 1 + by) % F.length(letters) + 1, F.lit(1))))
+
+
 def _shifted(half: Column, digest: Column) -> Column:
     """Each character moved within its group by a byte of the digest."""
 
     def move(char: Column, place: Column) -> Column:
         by = F.conv(F.substring(digest, (place * 2) % 62 + 1, F.lit(2)), 16, 10).cast("int")
-        moved = char
+        moved = F.when(char.rlike(r"[\p{L}\p{N}&&[^\x00-\x7f]]"), _moved_letter(char, by)).otherwise(char)
         for group in GROUPS:
             at = F.instr(F.lit(group), char)
             moved = F.when(at > 0, F.substring(F.lit(group), (at - 1 + by) % len(group) + 1, F.lit(1))).otherwise(moved)
