@@ -138,6 +138,8 @@ def _search_block(documents: DataFrame, items: DataFrame, known: list) -> DataFr
     weight = np.maximum(own.astype(float), np.log((total * COMMON + 1) / (counts + 1)))
     if not weight.any():
         weight[:] = 1.0
+    # Items made of common words only have no vector here; they are searched for apart, with weights among themselves.
+    bare = [row for row, words in zip(known, texts) if not weight[words].any()]
     # As many passages can't span more dimensions than there are of them.
     basis = latent_basis(items, vocabulary, weight, min(DIMENSIONS, len(texts))).astype(np.float32)
     latent = np.stack([_weights(words, weight) @ basis for words in texts]).astype(np.float32)
@@ -150,7 +152,7 @@ def _search_block(documents: DataFrame, items: DataFrame, known: list) -> DataFr
     ]
     answer_lists, word_lists = [x.tolist() for x in answers], [x.tolist() for x in texts]
     ids = [row.item_id for row in known]
-    least = MIN_WORDS if min(np.count_nonzero(weight[np.unique(words)]) for words in texts) >= 2 * MIN_WORDS else 1
+    least = MIN_WORDS if min(np.count_nonzero(weight[np.unique(words)]) for words in texts if weight[words].any()) >= 2 * MIN_WORDS else 1
 
     def matches(words: np.ndarray) -> Iterator[tuple]:
         places = np.flatnonzero(words >= 0)
@@ -194,7 +196,10 @@ def _search_block(documents: DataFrame, items: DataFrame, known: list) -> DataFr
             rows = pd.DataFrame(found, columns=["doc_id", "item_id", "common", "cosine"])
             yield rows.astype({"doc_id": "Int64", "item_id": "Int64", "common": float, "cosine": float})
 
-    return encoded.mapInPandas(search, "doc_id long, item_id long, common double, cosine double")
+    found = encoded.mapInPandas(search, "doc_id long, item_id long, common double, cosine double")
+    if not bare:
+        return found
+    return found.union(_search_block(documents, items.filter(F.col("place").isin([row.place for row in bare])), bare))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
