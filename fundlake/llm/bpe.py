@@ -221,15 +221,18 @@ def load(path: str) -> ByteBPE:
         return ByteBPE(file.read())
 
 
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+
+
 def token_ids(text: Column | str, tokenizer: str) -> Column:
     """The token ids of a text column as array<int>; a null text has none."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = load(tokenizer)
-        found = [bpe.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        return _lists([bpe.encode(text.as_py() or "") for text in texts])
 
     return encode(text)
 
@@ -245,6 +248,18 @@ def token_text(ids: Column | str, tokenizer: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column | str, tokenizer: str) -> Column:
+    """A struct of the token ids of a text column (``ids``) and of their text (``decoded``)."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = load(tokenizer)
+        found = [bpe.encode(text.as_py() or "") for text in texts]
+        return pa.StructArray.from_arrays([_lists(found), pa.array(map(bpe.decode, found), pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Rows (doc_id, ids, n_tokens), one for each document, in no order."""
     return documents.select("doc_id", token_ids("text", tokenizer).alias("ids")).withColumn(
