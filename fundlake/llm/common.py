@@ -53,3 +53,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose doc_id is among ``ids``, or not among them (``left_anti``); null equals null.
+
+    The ids grow with the documents, so they are never broadcast: both sides
+    are sorted and merged, whatever their size."""
+    return documents.join(ids.hint("merge"), documents["doc_id"].eqNullSafe(ids["doc_id"]), how)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.common import stored
+from fundlake.llm.common import stored, with_ids
 
 #: Items that are searched for at once, and the most dimensions of the latent space.
 BLOCK, DIMENSIONS = 256, 256
@@ -227,4 +227,4 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Rows with the same id, null included, go together."""
     leaks = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return with_ids(documents, leaks, "left_anti")

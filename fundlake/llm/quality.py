@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.common import by_text, stored, words
@@ -101,6 +101,38 @@ def choose_cutoffs(
     return chosen
 
 
+def _measured(text: str = "text") -> Column:
+    return by_text(measure, MEASURES)(text)
+
+
+def _judged(stratum: str) -> dict[str, Column]:
+    """Columns that follow from the counts of a text, held in a column ``m``."""
+    junk = F.greatest(
+        _share("m.n_symbols", "m.n_words"), _share("m.n_capitals", "m.word_chars"), _share("m.n_repeat_words", "m.n_words")
+    )
+    return {
+        "stratum": F.col(stratum), "junk": F.floor(junk * BINS).cast("int"),
+        "base_failed": (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words")),
+    }
+
+
+def _is_kept(cutoffs: dict[str | None, int], stratum: Column, junk: Column, base_failed: Column) -> Column:
+    rejected = base_failed
+    for value, cut in cutoffs.items():
+        rejected = rejected | (stratum.eqNullSafe(F.lit(value)) & (junk >= cut))
+    return ~rejected
+
+
+def fit_cutoffs(scored: DataFrame, labels: DataFrame, max_false_rejection: float, level: float, cost: float) -> dict[str | None, int]:
+    """Cutoffs by stratum for rows (doc_id, stratum, junk, base_failed) and their labels."""
+    known = labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct()
+    counts = (
+        scored.filter(~F.col("base_failed")).join(known, "doc_id").groupBy("stratum", "junk")
+        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+    )
+    return choose_cutoffs([tuple(row) for row in counts.collect()], max_false_rejection, level, cost)
+
+
 def judge(
     documents: DataFrame,
     labels: DataFrame,
@@ -116,33 +148,26 @@ def judge(
     the fixed rules; labels that are null, or whose id is null or unknown, are
     not used, and an id labelled both ways counts as each. A null stratum is a
     stratum of its own. Every input row gives one row."""
-    measured = documents.select("doc_id", F.col(stratum).alias("stratum"), by_text(measure, MEASURES)("text").alias("m"))
-    junk = F.greatest(
-        _share("n_symbols", "n_words"), _share("n_capitals", "word_chars"), _share("n_repeat_words", "n_words")
-    )
-    scored = stored(
-        measured.select("doc_id", "stratum", "m.*").select(
-            "*",
-            ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),
-            F.floor(junk * BINS).cast("int").alias("junk"),
-        ),
-        "quality",
-    )
-    known = labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct()
-    counts = (
-        scored.filter(~F.col("base_failed")).join(known, "doc_id").groupBy("stratum", "junk")
-        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-    )
-    cutoffs = choose_cutoffs([tuple(row) for row in counts.collect()], max_false_rejection, level, cost)
-    rejected = F.lit(False)
-    for value, cut in cutoffs.items():
-        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(value)) & (F.col("junk") >= cut))
-    return scored.withColumn("kept", ~F.col("base_failed") & ~rejected)
+    measured = documents.select("doc_id", F.col(stratum).alias("stratum"), _measured().alias("m"))
+    scored = stored(measured.withColumns(_judged("stratum")).select("doc_id", "stratum", "m.*", "base_failed", "junk"), "quality")
+    cutoffs = fit_cutoffs(scored, labels, max_false_rejection, level, cost)
+    return scored.withColumn("kept", _is_kept(cutoffs, *map(F.col, ("stratum", "junk", "base_failed"))))
 
 
-def keep_good(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def keep_good(
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    max_false_rejection: float = 0.05,
+    level: float = 0.05,
+    cost: float = 10.0,
+) -> DataFrame:
     """The rows of ``documents`` that ``judge`` keeps, with all their columns.
 
-    Rows with the same id are judged together: one that is kept keeps all."""
-    kept = judge(documents, labels, **options).filter("kept").select("doc_id").distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    Texts are measured once for the cutoffs and once more where they are
+    filtered, so that none of them is shuffled. Each row is judged by itself."""
+    columns = _judged("row." + stratum)
+    rows = documents.select(F.struct("*").alias("row"), _measured().alias("m"))
+    scored = rows.select(F.col("row.doc_id").alias("doc_id"), *(column.alias(name) for name, column in columns.items()))
+    cutoffs = fit_cutoffs(scored, labels, max_false_rejection, level, cost)
+    return rows.filter(_is_kept(cutoffs, columns["stratum"], columns["junk"], columns["base_failed"])).select("row.*")

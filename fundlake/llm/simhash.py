@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.common import lower_words, stored
+from fundlake.llm.common import lower_words, stored, with_ids
 from fundlake.llm.components import component_roots
 
 # The generator polynomial of the binary Golay code of length 23.
@@ -211,7 +211,7 @@ def drop_near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = MAX
     )
 
     def rows(which: str) -> DataFrame:
-        ids = first.filter(which)
-        return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+        return with_ids(documents, first.filter(which))
 
-    return rows("not repeated").union(rows("repeated").dropDuplicates(["doc_id"]))
+    once = rows("not repeated")
+    return once if first.filter("repeated").isEmpty() else once.union(rows("repeated").dropDuplicates(["doc_id"]))
