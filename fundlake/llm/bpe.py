@@ -35,7 +35,7 @@ CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A space before white space or the end; without one, each space begins a piece.
 ODD_SPACE = re.compile(r" (?:\s|\Z)")
 #: Chunks that are remembered: how many, and up to what length.
-REMEMBERED, SHORT = 200_000, 48
+REMEMBERED, SHORT = 400_000, 48
 FOLLOWERS = 1_000
 BLOCK = 65_536
 NEVER = 1 << 60
@@ -50,8 +50,8 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Encodings of short chunks. When there are too many, those that were
-    not asked for since the last time are forgotten."""
+    """Encodings of short chunks of one piece. When there are too many, those that
+    were not asked for since the last time are forgotten."""
 
     def __init__(self, encode):
         super().__init__()
@@ -111,6 +111,7 @@ class ByteBPE:
         self.states = {b"": ((), {}, b"")}
         self.edge: tuple[dict, dict] = ({}, {})
         self.follow = {token: Fits(partial(self._fits, token)) for token in self.bytes}
+        self.anything: dict[int, bool] = defaultdict(lambda: True)
         self.chunks = Remembered(self._chunk)
         self.spaced = Remembered(lambda word: self._chunk(" " + word))
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -145,49 +146,55 @@ class ByteBPE:
         while start not in self.starts:
             start = start[1:]
         if start not in self.states:
-            ends = tuple((self.ids[start[-n:]], n) for n in range(len(start), 0, -1) if start[-n:] in self.ids)
+            ends = tuple((self.ids[end], len(end), self.follow[self.ids[end]]) for k in range(len(start)) if (end := start[k:]) in self.ids)
             self.states[start] = (ends, {}, start)
         state[1][byte] = found = self.states[start]
         return found
 
     def stream(self, data: bytes) -> Iterator[list[int]]:
         """The tokens of one piece, in runs, as soon as they can't change."""
-        follow, room, state = self.follow, 4 * self.lookahead, self.states[b""]
-        # For each position since the last run: the last token up to there, and what may follow it.
-        last, after = [-1], [defaultdict(lambda: True)]
-        for byte in data:
-            state = state[1].get(byte) or self._next(state, byte)
-            for token, size in state[0]:
-                if after[-size][token]:
-                    last.append(token)
-                    after.append(follow[token])
-                    break
-            if len(last) > room:
+        # For each position since the last run: the last token up to there, its length, and what may follow it.
+        last, sizes, after, state = [-1], [0], [self.anything], self.states[b""]
+        for start in range(0, len(data), 3 * self.lookahead):
+            for byte in data[start : start + 3 * self.lookahead]:
+                state = state[1].get(byte) or self._next(state, byte)
+                for token, size, follow in state[0]:
+                    if after[-size][token]:
+                        last.append(token)
+                        sizes.append(size)
+                        after.append(follow)
+                        break
+            if start + 3 * self.lookahead < len(data):
                 open_ = set(range(len(last) - self.lookahead, len(last)))
                 while len(open_) > 1:
                     top = max(open_)
                     open_.remove(top)
-                    open_.add(top - len(self.bytes[last[top]]))
+                    open_.add(top - sizes[top])
                 if stable := open_.pop():
-                    yield self._back(last[: stable + 1])
-                    last, after = last[stable:], after[stable:]
-        yield self._back(last)
+                    yield self._back(last[: stable + 1], sizes)
+                    last, sizes, after = last[stable:], sizes[stable:], after[stable:]
+        yield self._back(last, sizes)
 
-    def _back(self, last: list[int]) -> list[int]:
+    def _back(self, last: list[int], sizes: list[int]) -> list[int]:
         found, at = [], len(last) - 1
         while at > 0:
             found.append(last[at])
-            at -= len(self.bytes[last[at]])
-        return found[::-1]
+            at -= sizes[at]
+        found.reverse()
+        return found
+
+    def _piece(self, piece: str) -> bytes:
+        return b"".join(array("i", run).tobytes() for run in self.stream(piece.encode()))
 
     def _chunk(self, chunk: str) -> bytes:
         if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
-            pieces = [chunk]
-        elif chunk[-1] in ".,;:!?" and chunk[1:-1].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
-            pieces = [chunk[:-1], chunk[-1]]
-        else:
-            pieces = PIECES.findall(chunk)
-        return b"".join(array("i", run).tobytes() for piece in pieces for run in self.stream(piece.encode()))
+            return self._piece(chunk)
+        if chunk[-1] in ".,;:!?" and chunk[1:-1].isalpha() and chunk[0] == " ":
+            return self.spaced[chunk[1:-1]] + self.chunks[chunk[-1]]
+        pieces = PIECES.findall(chunk)
+        if len(pieces) == 1:
+            return self._piece(chunk)
+        return b"".join([self.spaced[piece[1:]] if piece[0] == " " != piece else self.chunks[piece] for piece in pieces])
 
     def _encode(self, text: str) -> bytes:
         if ODD_SPACE.search(text):
