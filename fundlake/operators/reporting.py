@@ -74,16 +74,17 @@ def fund_nav_by_region(nav_as_of: DataFrame, dim_funds: DataFrame) -> DataFrame:
 
 def reconcile_allocation(method_two: DataFrame, fund_nav: DataFrame) -> DataFrame:
     """Per fund and date of Method 2: allocated total against fund NAV,
-    within 0.005 per company plus 5e-11 of the NAV."""
+    within 0.005 per company plus 5e-11 of the companies' total valuation.
+
+    That is the most that rounding to cents and to 10 places of the scale factor can cause."""
     allocated = method_two.groupBy("fund_name", "nav_date").agg(
-        F.count(F.lit(1)).alias("companies"), _sum_or_null("company_nav").alias("allocated_nav")
+        F.count(F.lit(1)).alias("companies"), _sum_or_null("company_nav").alias("allocated_nav"),
+        F.coalesce(F.sum("valuation_amount"), F.lit(0)).alias("total"),
     )
     nav = fund_nav.select("fund_name", "nav_date", F.col("nav").cast(MONEY_TOTAL).alias("fund_nav"))
     diff = (F.col("allocated_nav") - F.col("fund_nav")).cast("decimal(29,2)")
     # Both sides times 2e10, so that no decimal is rounded.
-    within = F.abs(F.col("difference")) * F.lit(20_000_000_000) <= F.lit(100_000_000) * F.col("companies") + F.abs(
-        F.col("fund_nav")
-    )
+    within = F.abs(F.col("difference")) * F.lit(20_000_000_000) <= F.lit(100_000_000) * F.col("companies") + F.abs("total")
     return (
         allocated.join(nav, ["fund_name", "nav_date"], "left")
         .withColumn("difference", diff)

@@ -29,7 +29,7 @@ from fundlake.operators import (
     staging,
     valuations,
 )
-from fundlake.plans import data_tests, incremental, warehouse
+from fundlake.plans import catalog, data_tests, incremental, warehouse
 from fundlake.plans.inputs import (
     AS_OF,
     QUARTER_END_LIMIT,
@@ -39,7 +39,7 @@ from fundlake.plans.inputs import (
     staged_funds,
 )
 from fundlake.sources import extracts
-from fundlake.sources.sinks import job_dir, publish, run_dir, write_table
+from fundlake.sources.sinks import job_dir, path_exists, publish, run_dir, write_table
 from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA, read_table, table_path
 from fundlake.streaming import arrivals, enrich, state
 from fundlake.streaming.sources import read_stream
@@ -388,34 +388,34 @@ def conform_fund_names(spark: SparkSession, root: str) -> DataFrame:
 
 # -- published gold tables ---------------------------------------------------
 
-def _publish(spark: SparkSession, root: str, name: str, df: DataFrame, *order: str) -> DataFrame:
-    return publish(df, job_dir(spark, "warehouse", root), name, list(order))
+def _publish(spark: SparkSession, root: str, target: str, name: str, df: DataFrame, *order: str) -> DataFrame:
+    return publish(df, job_dir(spark, "warehouse", root), name, list(order), target)
 
 
-def publish_fund_nav(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, "fact_fund_nav_over_time", fund_nav(spark, root), "fund_name", "nav_date")
+def publish_fund_nav(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    return _publish(spark, root, target, "fact_fund_nav_over_time", fund_nav(spark, root), "fund_name", "nav_date")
 
 
-def publish_dim_funds(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, "dim_funds", dim_funds(spark, root), "fund_name")
+def publish_dim_funds(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    return _publish(spark, root, target, "dim_funds", dim_funds(spark, root), "fund_name")
 
 
-def publish_dim_company(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, "dim_company", dim_company(spark, root), "company_id")
+def publish_dim_company(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    return _publish(spark, root, target, "dim_company", dim_company(spark, root), "company_id")
 
 
-def publish_company_nav_by_ownership(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, "fact_company_nav_over_time_m_one", company_nav_by_ownership(spark, root),
+def publish_company_nav_by_ownership(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    return _publish(spark, root, target, "fact_company_nav_over_time_m_one", company_nav_by_ownership(spark, root),
                     "fund_name", "company_id", "nav_date")
 
 
-def publish_company_nav_by_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, "fact_company_nav_over_time_m_two", company_nav_by_allocation(spark, root),
+def publish_company_nav_by_allocation(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    return _publish(spark, root, target, "fact_company_nav_over_time_m_two", company_nav_by_allocation(spark, root),
                     "fund_name", "company_id", "nav_date")
 
 
-def publish_company_nav_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, "fact_company_nav_all", company_nav_comparison(spark, root),
+def publish_company_nav_comparison(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    return _publish(spark, root, target, "fact_company_nav_all", company_nav_comparison(spark, root),
                     "fund_name", "company_id", "nav_date")
 
 
@@ -488,19 +488,23 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_warehouse_from_landing(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+    """All relations built from the landed files and named in the catalog, with their row counts."""
+    work = job_dir(spark, "named_warehouse", root)
+    return catalog.publish_from_landing(spark, read_table(spark, root, "extract_lines"), work, target)
+
+
 def refresh_fund_nav_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The published fund NAV, brought up to date with the rows that arrived since the last call.
+
+    The first call publishes what had arrived by REFRESH_CUTOFF and then merges the rest."""
     raw = _raw_funds(spark, root)
-    cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp")
-    before = raw.filter(F.col("received_at") < cutoff)
-    after = raw.filter(F.col("received_at") >= cutoff)
-    work = job_dir(spark, "fund_nav", root)
-    published_path = write_table(
-        nav.fund_nav(nav.nav_series_from_ledger(staging.stage_fund_events(before))),
-        os.path.join(work, "published"),
-    )
-    refreshed = incremental.refresh_fund_nav(spark.read.parquet(published_path), raw, after)
-    path = write_table(refreshed, os.path.join(work, "refreshed"), sort_by=["fund_name", "nav_date"])
-    return spark.read.parquet(path)
+    work = job_dir(spark, "fund_nav_merged", root)
+    table, record = state.fund_nav_table(os.path.join(work, "state")), os.path.join(work, "merges")
+    if not path_exists(spark, record):
+        incremental.merge_arrivals(table, raw.filter(F.col("received_at") < F.lit(REFRESH_CUTOFF).cast("timestamp")), record)
+    incremental.merge_arrivals(table, raw, record)
+    return table.read(spark)
 
 
 # -- streams -----------------------------------------------------------------

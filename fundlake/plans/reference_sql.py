@@ -385,8 +385,8 @@ COMPANY_NAV_COMPARISON_ASOF_SQL = _comparison(
 RECONCILE_ALLOCATION_SQL = _with(*_COMPANY_CTES, _M2_CTE) + """SELECT a.fund_name, a.nav_date, a.companies,
   a.allocated_nav, CAST(n.nav AS DECIMAL(28,2)) AS fund_nav,
   CAST(a.allocated_nav - n.nav AS DECIMAL(29,2)) AS difference,
-  abs(a.allocated_nav - n.nav) <= 0.005 * a.companies + 0.00000000005 * abs(n.nav) AS reconciles
-FROM (SELECT fund_name, nav_date, count(*) AS companies, CAST(sum(company_nav) AS DECIMAL(28,2)) AS allocated_nav
+  abs(a.allocated_nav - n.nav) <= 0.005 * a.companies + 0.00000000005 * abs(a.total) AS reconciles
+FROM (SELECT fund_name, nav_date, count(*) AS companies, coalesce(sum(valuation_amount), 0) AS total, CAST(sum(company_nav) AS DECIMAL(28,2)) AS allocated_nav
       FROM m2_fact GROUP BY 1, 2) a
 LEFT JOIN fund_nav n ON n.fund_name = a.fund_name AND n.nav_date = a.nav_date"""
 

@@ -61,6 +61,11 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, part
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: ``spark.checkpoint.dir`` of the
     session, or the context's checkpoint folder."""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import entity_name, is_blank
 from fundlake.operators import nav, valuations
 from fundlake.operators.staging import stage_company_events, stage_fund_events
+from fundlake.sources.sinks import path_exists
 from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA
 from fundlake.streaming.sources import run_to_completion
 
@@ -58,13 +59,6 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 class _Maintained:
     """Shared mechanics: a sliced ledger, a result table and a stream runner."""
 
@@ -99,7 +93,7 @@ class _Maintained:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table so far; empty while no usable row has arrived."""
-        if not _exists(spark, self.table):
+        if not path_exists(spark, self.table):
             return self.of_all(spark.createDataFrame([], self.raw_schema))
         return spark.read.parquet(self.table).drop("slice", "bucket")
 

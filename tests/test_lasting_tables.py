@@ -32,11 +32,19 @@ def test_long_quoted_field_is_one_field(spark):
     assert spark.createDataFrame([(line,)], "line string").select(extracts.field_count(F.col("line"))).first()[0] == 3
 
 
-def test_reconciliation_is_exact_at_its_limit(spark):
-    rows = [("F", DAY(2024, 3, 31), Decimal("99999996.00")), ("F", DAY(2024, 3, 31), Decimal("99999996.02"))]
-    parts = spark.createDataFrame(rows, "fund_name string, nav_date date, company_nav decimal(28,2)")
-    whole = spark.createDataFrame([("F", DAY(2024, 3, 31), Decimal("199999992.00"))], "fund_name string, nav_date date, nav decimal(28,2)")
-    assert reporting.reconcile_allocation(parts, whole).first().reconciles is False
+@pytest.mark.parametrize("companies, fund, within", [
+    # A small stake in large companies: a scale factor of 0.0000123457 is off by up to 5e-11.
+    ([("600000000000.00", "7407420.00"), ("400000000000.00", "4938280.00")], "12345650.01", True),
+    ([("600000000000.00", "7407420.00"), ("400000000000.00", "4938280.00")], "12345750.02", False),
+    # At the limit exactly: 0.01 for two companies and 0.01 for their total.
+    ([("99999996.00", "99999996.00"), ("100000004.00", "99999996.02")], "199999992.00", True),
+    ([("99999996.00", "99999996.00"), ("100000003.99", "99999996.02")], "199999992.00", False),
+])
+def test_reconciliation_scales_with_the_companies(spark, companies, fund, within):
+    rows = [("F", DAY(2024, 3, 31), *map(Decimal, company)) for company in companies]
+    parts = spark.createDataFrame(rows, "fund_name string, nav_date date, valuation_amount decimal(18,2), company_nav decimal(28,2)")
+    whole = spark.createDataFrame([("F", DAY(2024, 3, 31), Decimal(fund))], "fund_name string, nav_date date, nav decimal(28,2)")
+    assert reporting.reconcile_allocation(parts, whole).first().reconciles is within
 
 
 def test_published_table_is_replaced(spark, sf_small):
