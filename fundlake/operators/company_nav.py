@@ -223,3 +223,36 @@ def company_nav_comparison(
         "nav_date", "ownership_pct", "valuation_amount", "company_nav_m1", "scale_to_fund",
         "company_nav_m2", "is_current_company",
     )
+
+
+def allocate_exactly(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
+    """The fund NAV shared out by valuation so that whole cents add up to it.
+
+    Each share is rounded down; the cents that are then missing go to the
+    companies that lost most by it, the smaller id first among equals (largest
+    remainders). All in whole cents, so nothing is rounded on the way. Dates
+    without a NAV or with a zero total are left out, as are NULL valuations."""
+    on = ["fund_name", "valuation_date"]
+    rows = valuations.filter(F.col("valuation_amount").isNotNull())
+    cents = lambda column, precision: (F.col(column) * 100).cast(f"decimal({precision},0)")
+    whole = rows.groupBy(*on).agg((F.sum("valuation_amount") * 100).cast("decimal(28,0)").alias("total")).filter("total != 0")
+    nav = fund_nav.filter(F.col("nav").isNotNull()).select("fund_name", F.col("nav_date").alias("valuation_date"), F.col("nav").alias("fund_nav"))
+    product = cents("fund_nav", 19) * cents("valuation_amount", 18)
+    # div drops the fraction; a negative share with one lies a cent further down.
+    cut = F.expr("product div total").cast("decimal(19,0)")
+    exact = F.expr("product % total")
+    down = cut - F.when((exact != 0) & (F.signum(exact) != F.signum("total")), 1).otherwise(0)
+    by_date = Window.partitionBy(*on)
+    most_lost = by_date.orderBy(F.desc("lost"), "company_id")
+    missing = cents("fund_nav", 19) - F.sum("down").over(by_date)
+    return (
+        rows.join(whole, on).join(nav, on)
+        .withColumn("product", product).withColumn("down", down.cast("decimal(19,0)"))
+        # What a share lost, as a part of the total, which all companies of the date have in common.
+        .withColumn("lost", F.abs(F.when(F.col("down") == cut, exact).otherwise(exact + F.col("total"))))
+        .withColumn("extra", (F.row_number().over(most_lost) <= missing).cast("int"))
+        .select(
+            "fund_name", "company_id", "company_name", F.col("valuation_date").alias("nav_date"), "valuation_amount", "fund_nav",
+            ((F.col("down") + F.col("extra")) / 100).cast("decimal(38,2)").alias("company_nav"),
+        )
+    )

@@ -135,3 +135,39 @@ def feed_monitor(daily: DataFrame, trailing_days: int = 28, spike_sigmas: float
         "extract", "arrival_day", "rows", "is_missing", "trailing_mean", "trailing_stddev",
         "is_spike", "days_since_last",
     )
+
+
+WEEKS, QUARTERS_BACK = 13, 8
+
+
+def _quarter_week(day):
+    """The week of its quarter that a day lies in, from 0; the last runs to the quarter's end."""
+    return F.least(F.floor(F.datediff(day, F.trunc(day, "quarter")) / 7), F.lit(WEEKS - 1)).cast("int")
+
+
+def season_alarms(raw: DataFrame, extract: str, width: float = 1.5) -> DataFrame:
+    """Weeks with far more or fewer arrivals than the same week of the quarters before.
+
+    ``usual_low`` and ``usual_high`` are the second smallest and largest of the
+    eight earlier counts; an alarm lies more than ``width`` times their distance
+    outside. The last week is left out, as it may go on, and weeks without eight
+    earlier ones raise no alarm. Rows are counted per day first, so what
+    follows has one row for each week."""
+    days = raw.groupBy(arrival_day().alias("day")).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("day").isNotNull())
+    start = lambda day: F.date_add(F.trunc(day, "quarter"), 7 * _quarter_week(day))
+    counted = days.groupBy(start(F.col("day")).alias("week_start")).agg(F.sum("rows").alias("rows"))
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first is not null").select(
+        start(F.col("first")).alias("first"), start(F.col("last")).alias("last"))
+    quarters = F.explode(F.sequence(F.trunc("first", "quarter"), F.trunc("last", "quarter"), F.expr("interval 3 months")))
+    weeks = span.select("first", "last", quarters.alias("quarter")).select(
+        "first", "last", "quarter", F.explode(F.sequence(F.lit(0), F.lit(WEEKS - 1))).alias("week")
+    ).withColumn("week_start", F.date_add("quarter", 7 * F.col("week"))).filter("week_start >= first and week_start < last")
+    before = Window.partitionBy("week").orderBy("quarter").rowsBetween(-QUARTERS_BACK, -1)
+    usual = weeks.join(counted, "week_start", "left").withColumn("rows", F.coalesce("rows", F.lit(0))).withColumn(
+        "earlier", F.array_sort(F.collect_list("rows").over(before))).filter(F.size("earlier") == QUARTERS_BACK)
+    low, high = F.try_element_at("earlier", F.lit(2)), F.try_element_at("earlier", F.lit(-2))
+    margin = width * (high - low)
+    alarm = F.when(F.col("rows") > high + margin, "spike").when(F.col("rows") < low - margin, "drop")
+    return usual.select(
+        F.lit(extract).alias("extract"), "week_start", "rows", low.alias("usual_low"), high.alias("usual_high"), alarm.alias("alarm")
+    ).filter("alarm is not null")

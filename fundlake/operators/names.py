@@ -36,3 +36,38 @@ def conform_fund_names(names: DataFrame) -> DataFrame:
         .withColumn("master_name", F.first("fund_name").over(best_first))
         .select("fund_name", "match_key", "rows", "master_name", (F.col("fund_name") == F.col("master_name")).alias("is_master"))
     )
+
+
+def propose_names(names: DataFrame, column: str, least: float = 0.7) -> DataFrame:
+    """One row per distinct name with the most used name that is alike as its proposed master.
+
+    Names are compared in capitals, with white space as single spaces, by their
+    pieces of three characters: alike are those that share at least ``least`` of
+    all pieces that either has. Two such names must share one of their rarest
+    pieces, so only names that do are compared; how many of its pieces a name
+    must offer for that follows from ``least``, and no pair is lost. The most
+    frequent of the alike names wins, ties going to the smallest."""
+    clean = F.trim(F.regexp_replace(F.upper(column), _SPACES, " "))
+    counted = names.select(clean.alias("name")).filter("name != ''").groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    pieces = F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.length("name")), lambda at: F.substring(F.concat(F.lit("  "), "name"), at, F.lit(3))))
+    cut = counted.select("name", "rows", pieces.alias("pieces"))
+    single = cut.select("name", F.explode("pieces").alias("piece"))
+    holders = single.groupBy("piece").agg(F.count(F.lit(1)).alias("names"))
+    rarest = single.join(holders, "piece").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("names", "piece"))).alias("ordered"))
+    percent = round(least * 100)
+    # A name of n pieces shares at least ceil(least x n) with one alike, so one of the n - that + 1 rarest.
+    offered = F.size("ordered") - F.ceil(F.size("ordered") * F.lit(percent) / 100).cast("int") + 1
+    keys = rarest.select("name", F.explode(F.slice("ordered", F.lit(1), offered)).alias("key")).select("name", "key.piece")
+    one = keys.join(cut, "name")
+    two = one.select("piece", *(F.col(c).alias(f"other_{c}") for c in ("name", "rows", "pieces")))
+    size, other = F.size("pieces"), F.size("other_pieces")
+    near = one.join(two, "piece").filter(
+        (F.col("name") != F.col("other_name")) & (100 * size >= percent * other) & (100 * other >= percent * size)
+    ).withColumn("both", F.size(F.array_intersect("pieces", "other_pieces"))).filter(100 * F.col("both") >= percent * (size + other - F.col("both")))
+    choice = lambda name, rows, similarity: F.struct((-F.col(rows)).alias("less"), F.col(name).alias("name"), similarity.alias("similarity"))
+    all_ = near.select("name", choice("other_name", "other_rows", F.col("both") / (size + other - F.col("both"))).alias("choice")).unionAll(
+        counted.select("name", choice("name", "rows", F.lit(1.0)).alias("choice")))
+    best = all_.groupBy("name").agg(F.min("choice").alias("best"))
+    return counted.join(best, "name").select(
+        F.col("name").alias(column), "rows", F.col("best.name").alias("proposed_name"), F.col("best.similarity").alias("similarity"))

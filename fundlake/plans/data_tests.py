@@ -4,6 +4,7 @@ duplicate-company-name check."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundlake.functions.parse import parse_day_first_date, parse_plain_decimal
@@ -115,3 +116,26 @@ def duplicate_name_report(raw_companies):
         F.lit("warn").alias("severity"),
         F.count(F.lit(1)).alias("failures"),
     )
+
+
+def raw_tests(types: tuple[str, ...], filled: tuple[str, ...], parsed: dict[str, Column]) -> dict[tuple[str, str], Column]:
+    """Conditions for rows that fail, by column and test, over one raw extract.
+
+    ``filled`` columns may not be NULL, the transaction type must be one of
+    ``types`` or NULL, and ``parsed`` gives the staged values of columns that must have one."""
+    kind = F.col("transaction_type")
+    return (
+        {(column, "not_null"): F.col(column).isNull() for column in filled}
+        | {("transaction_type", "accepted_values"): ~kind.isin(*types)}
+        | {(column, "parses"): value.isNull() for column, value in parsed.items()}
+    )
+
+
+def fund_raw_tests() -> dict[tuple[str, str], Column]:
+    return raw_tests(RAW_FUND_TYPES, ("fund_name", "fund_size", "transaction_date", "transaction_amount"), {
+        "transaction_date": parse_day_first_date("transaction_date"), "fund_size": parse_plain_decimal("fund_size"),
+        "transaction_index": parse_plain_decimal("transaction_index", 18, 6)})
+
+
+def company_raw_tests() -> dict[tuple[str, str], Column]:
+    return raw_tests(RAW_COMPANY_TYPES, ("company_name", "transaction_amount"), {"transaction_date": parse_day_first_date("transaction_date")})

@@ -13,6 +13,8 @@ in buckets of funds, and only buckets that new rows touch are written."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,15 @@ def _arrived(rows: DataFrame, after: int | None, upto: int | None = None) -> Dat
     return rows if upto is None else rows.filter(time <= F.timestamp_micros(F.lit(upto)))
 
 
-def merge_arrivals(table: FundNavTable, raw: DataFrame, record: str) -> int:
-    """Merge what arrived since the last merge into a stored table; returns the number of rows merged.
-
-    The folder ``record`` lists the merges: each took the rows of a span of arrival
-    times. If the last span has more rows by now, as rows can share its last
-    instant, it is merged again in place of itself. So is a merge
-    that failed before it was recorded. Without new rows nothing is written.
-    Rows need an arrival time."""
-    spark = raw.sparkSession
-    last = None
+def merge_new(raw: DataFrame, record: str, merge: Callable[[DataFrame, int], None]) -> int:
+    """Pass on the rows that arrived since the last call; returns their number.
+
+    The folder ``record`` lists the calls: each took the rows of a span of arrival
+    times as one batch. If the last span has more rows by now, as rows can share its
+    last instant, ``merge`` gets it again under its old number and must replace
+    what it made of it. So it does after a failure before the call was recorded.
+    Without new rows nothing is called or written. Rows need an arrival time."""
+    spark, last = raw.sparkSession, None
     if path_exists(spark, record):
         last = spark.read.schema(MERGES).parquet(record).orderBy(F.desc("batch"), F.desc("upto"), F.desc("rows")).first()
     raw = raw.filter(F.col("received_at").isNotNull())
@@ -76,6 +77,11 @@ def merge_arrivals(table: FundNavTable, raw: DataFrame, record: str) -> int:
     upto, rows = fresh.agg(F.unix_micros(F.max("received_at")), F.count("*")).first()
     if rows == known:
         return 0
-    table.apply_batch(_arrived(fresh, None, upto), batch)
+    merge(_arrived(fresh, None, upto), batch)
     spark.createDataFrame([(batch, after, upto, rows)], MERGES).coalesce(1).write.mode("append").parquet(record)
     return rows - known
+
+
+def merge_arrivals(table: FundNavTable, raw: DataFrame, record: str) -> int:
+    """Merge the rows that arrived since the last merge into a stored fund NAV."""
+    return merge_new(raw, record, table.apply_batch)

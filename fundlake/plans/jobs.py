@@ -41,7 +41,7 @@ from fundlake.plans.inputs import (
 from fundlake.sources import extracts
 from fundlake.sources.sinks import job_dir, path_exists, publish, run_dir, write_table
 from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA, read_table, table_path
-from fundlake.streaming import arrivals, enrich, state
+from fundlake.streaming import arrivals, enrich, late_members, state
 from fundlake.streaming.sources import read_stream
 
 # Arrival time from which rows count as new for the incremental refresh.
@@ -603,3 +603,46 @@ def fund_nav_bridge_by_quarter(spark: SparkSession, root: str) -> DataFrame:
 def dim_funds_history(spark: SparkSession, root: str) -> DataFrame:
     staged = reporting.conform_column(staged_funds(spark, root), "country", read_table(spark, root, "country_aliases"))
     return dimensions.dim_funds_history(staged)
+
+
+def allocate_fund_nav_exactly(spark: SparkSession, root: str) -> DataFrame:
+    """Company NAVs for statements, which add up to the fund NAV to the cent."""
+    return company_nav.allocate_exactly(company_valuations(spark, root), fund_nav(spark, root))
+
+
+# -- histories and proposals ---------------------------------------------------
+
+def propose_company_names(spark: SparkSession, root: str) -> DataFrame:
+    """A master for each misspelled or varying company name."""
+    return names.propose_names(_raw_companies(spark, root), "company_name")
+
+
+def feed_alarms_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which an extract had unusually many or few rows for that point of the quarter."""
+    return monitoring.season_alarms(_raw_funds(spark, root), "fund").unionByName(
+        monitoring.season_alarms(_raw_companies(spark, root), "company"))
+
+
+def data_test_history(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of the raw extracts' tests per arrival day; each call tests only what arrived since the last."""
+    work = job_dir(spark, "data_test_history", root)
+    results = os.path.join(work, "results")
+    schema = "table_name string, column_name string, test string, arrival_day date, rows long, failures long"
+    for table, raw, tests in (("fund_transactions", _raw_funds(spark, root), data_tests.fund_raw_tests()),
+                              ("company_transactions", _raw_companies(spark, root), data_tests.company_raw_tests())):
+        incremental.merge_new(raw, os.path.join(work, f"tested_{table}"), lambda rows, batch: write_table(
+            quality.daily_failures(rows, table, tests), os.path.join(results, f"{table}-{batch}")))
+    if not path_exists(spark, results):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{results}/*").groupBy("table_name", "column_name", "test", "arrival_day").agg(
+        F.sum("rows").alias("rows"), F.sum("failures").alias("failures"))
+
+
+def resolve_early_company_events(spark: SparkSession, root: str) -> DataFrame:
+    """Company events with their fund's key, also where the fund arrives after them."""
+    work = job_dir(spark, "early_company_events", root)
+    waiting = late_members.WaitingEvents(os.path.join(work, "state"))
+    companies = read_stream(spark, table_path(root, "company_transactions"), COMPANY_RAW_SCHEMA, FILES_PER_BATCH)
+    funds = read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA, FILES_PER_BATCH)
+    waiting.run(late_members.arrivals(companies, funds), os.path.join(work, "checkpoint"))
+    return waiting.read(spark)

@@ -669,6 +669,88 @@ WHERE n.nav_date <= DATE '2026-06-30' AND n.nav_date = last_day(n.nav_date) AND
 GROUP BY 1, 2"""
 
 # Query name -> reference SQL.
+
+
+# Shares in whole cents: rounded down, then one more for the largest remainders.
+ALLOCATE_FUND_NAV_EXACTLY_SQL = _with(*_COMPANY_CTES) + """, parts AS (
+  SELECT v.fund_name, v.company_id, v.company_name, v.valuation_date AS nav_date, v.valuation_amount,
+         CAST(n.nav AS DECIMAL(28,2)) AS fund_nav, CAST(n.nav * 100 AS HUGEINT) AS cents, CAST(v.valuation_amount * 100 AS HUGEINT) AS part,
+         CAST(sum(v.valuation_amount) OVER (PARTITION BY v.fund_name, v.valuation_date) * 100 AS HUGEINT) AS total
+  FROM company_vals v JOIN fund_nav n ON n.fund_name = v.fund_name AND n.nav_date = v.valuation_date
+  WHERE v.valuation_amount IS NOT NULL AND n.nav IS NOT NULL),
+cut AS (
+  SELECT *, sign(total) * cents * part - (((sign(total) * cents * part) % abs(total) + abs(total)) % abs(total)) AS whole
+  FROM parts WHERE total <> 0),
+ranked AS (
+  SELECT *, whole // abs(total) AS down, row_number() OVER (PARTITION BY fund_name, nav_date
+    ORDER BY sign(total) * cents * part - whole DESC, company_id) AS place FROM cut)
+SELECT fund_name, company_id, company_name, nav_date, valuation_amount, fund_nav,
+  CAST(CAST(down + CASE WHEN place <= cents - sum(down) OVER (PARTITION BY fund_name, nav_date) THEN 1 ELSE 0 END AS DECIMAL(30,0)) * 0.01
+       AS DECIMAL(38,2)) AS company_nav
+FROM ranked"""
+
+# Every pair of names is compared.
+PROPOSE_COMPANY_NAMES_SQL = """WITH names AS (
+  SELECT trim(regexp_replace(upper(company_name), '[\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+', ' ', 'g')) AS company_name,
+         count(*) AS rows FROM company_transactions WHERE company_name IS NOT NULL GROUP BY 1),
+cut AS (
+  SELECT *, list_distinct(list_transform(range(1, length(company_name) + 1), lambda k: substring('  ' || company_name, k, 3))) AS pieces
+  FROM names WHERE company_name <> ''),
+pairs AS (
+  SELECT a.company_name, a.rows, b.company_name AS other, b.rows AS other_rows, len(list_intersect(a.pieces, b.pieces)) AS shared,
+         len(a.pieces) + len(b.pieces) - len(list_intersect(a.pieces, b.pieces)) AS either FROM cut a, cut b)
+SELECT company_name, rows, other AS proposed_name, shared / either AS similarity FROM pairs WHERE 10 * shared >= 7 * either
+QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY other_rows DESC, other) = 1"""
+
+
+def _season(table: str, extract: str) -> str:
+    return f"""SELECT '{extract}' AS extract, q.week_start, q.rows, q.usual_low, q.usual_high,
+  CASE WHEN q.rows > usual_high THEN 'spike' ELSE 'drop' END AS alarm
+FROM (
+  SELECT w.week_start, w.rows, list_sort(list(e.rows)) AS earlier, earlier[2] AS usual_low, earlier[7] AS usual_high
+  FROM {extract}_weeks w JOIN {extract}_weeks e ON e.week = w.week AND e.quarter < w.quarter AND e.quarter >= w.quarter - INTERVAL 24 MONTH
+  GROUP BY w.week_start, w.rows HAVING count(*) = 8) q
+WHERE q.rows > usual_high + 1.5 * (usual_high - usual_low) OR q.rows < usual_low - 1.5 * (usual_high - usual_low)"""
+
+
+def _weeks(table: str, extract: str) -> str:
+    return f"""{extract}_days AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day FROM {table}),
+{extract}_weeks AS (
+  SELECT quarter, week, CAST(quarter + INTERVAL 7 DAY * week AS DATE) AS week_start,
+    (SELECT count(*) FROM {extract}_days WHERE day >= quarter + INTERVAL 7 DAY * week
+       AND day < CASE WHEN week = 12 THEN quarter + INTERVAL 3 MONTH ELSE quarter + INTERVAL 7 DAY * (week + 1) END) AS rows
+  FROM (SELECT unnest(generate_series((SELECT date_trunc('quarter', min(day)) FROM {extract}_days),
+                                      (SELECT max(day) FROM {extract}_days), INTERVAL 3 MONTH)) AS quarter), range(13) AS r(week)
+  WHERE (CASE WHEN week = 12 THEN quarter + INTERVAL 3 MONTH ELSE quarter + INTERVAL 7 DAY * (week + 1) END) > (SELECT min(day) FROM {extract}_days)
+    AND (CASE WHEN week = 12 THEN quarter + INTERVAL 3 MONTH ELSE quarter + INTERVAL 7 DAY * (week + 1) END) <= (SELECT max(day) FROM {extract}_days))"""
+
+
+_FEEDS = (("fund_transactions", "fund"), ("company_transactions", "company"))
+FEED_ALARMS_BY_SEASON_SQL = _with(*(_weeks(*feed) for feed in _FEEDS)) + " UNION ALL ".join(_season(*feed) for feed in _FEEDS)
+
+
+def _tested(table: str, column: str, test: str, fails: str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{test}' AS test,
+  CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day, count(*) AS rows, count(*) FILTER (WHERE {fails}) AS failures
+FROM {table} GROUP BY 4"""
+
+
+DATA_TEST_HISTORY_SQL = " UNION ALL ".join(
+    [_tested("fund_transactions", c, "not_null", f"{c} IS NULL") for c in ("fund_name", "fund_size", "transaction_date", "transaction_amount")]
+    + [_tested("company_transactions", c, "not_null", f"{c} IS NULL") for c in ("company_name", "transaction_amount")]
+    + [_tested("fund_transactions", "transaction_type", "accepted_values", "transaction_type NOT IN ('Commitment', 'Valuation', 'Call', 'Distribution')"),
+       _tested("company_transactions", "transaction_type", "accepted_values", "transaction_type <> 'Valuation'")]
+    + [_tested(t, "transaction_date", "parses", f"({_date('transaction_date')}) IS NULL") for t, _ in _FEEDS]
+    + [_tested("fund_transactions", c, "parses", f"({_num(c, scale)}) IS NULL") for c, scale in (("fund_size", 2), ("transaction_index", 6))]
+)
+
+RESOLVE_EARLY_COMPANY_EVENTS_SQL = _with(STAGED_COMPANY) + """SELECT coalesce(md5(f.fund), '_UNKNOWN') AS fund_key, c.fund_name, c.company_id,
+  c.transaction_date, c.transaction_amount, c.received_at, f.fund_arrived_at, coalesce(f.fund_arrived_at > c.received_at, false) AS waited
+FROM staged_company c LEFT JOIN (
+  SELECT upper(trim(fund_name, ' ')) AS fund, min(received_at) AS fund_arrived_at FROM fund_transactions
+  WHERE trim(fund_name, ' ') <> '' GROUP BY 1) f ON f.fund = upper(c.fund_name)"""
+
+
 ALL = {
     "stage_fund_events": STAGE_FUND_EVENTS_SQL,
     "stage_company_events": STAGE_COMPANY_EVENTS_SQL,
@@ -732,4 +814,9 @@ ALL = {
     "fund_performance_multiples": FUND_PERFORMANCE_MULTIPLES_SQL,
     "fund_cash_flow_by_quarter": FUND_CASH_FLOW_BY_QUARTER_SQL,
     "fund_nav_by_quarter_and_region": FUND_NAV_BY_QUARTER_AND_REGION_SQL,
+    "allocate_fund_nav_exactly": ALLOCATE_FUND_NAV_EXACTLY_SQL,
+    "propose_company_names": PROPOSE_COMPANY_NAMES_SQL,
+    "feed_alarms_by_season": FEED_ALARMS_BY_SEASON_SQL,
+    "data_test_history": DATA_TEST_HISTORY_SQL,
+    "resolve_early_company_events": RESOLVE_EARLY_COMPANY_EVENTS_SQL,
 }
