@@ -51,23 +51,32 @@ def propose_names(names: DataFrame, column: str, least: float = 0.7) -> DataFram
     counted = names.select(clean.alias("name")).filter("name != ''").groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
     pieces = F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.length("name")), lambda at: F.substring(F.concat(F.lit("  "), "name"), at, F.lit(3))))
-    cut = counted.select("name", "rows", pieces.alias("pieces"))
-    single = cut.select("name", F.explode("pieces").alias("piece"))
-    holders = single.groupBy("piece").agg(F.count(F.lit(1)).alias("names"))
-    rarest = single.join(holders, "piece").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("names", "piece"))).alias("ordered"))
+    single = counted.select("name", "rows", F.explode(pieces).alias("piece"))
+    letter = lambda at: F.ascii(F.substring("piece", at, 1)).cast("long")
+    holders = single.groupBy("piece").agg(F.count(F.lit(1)).alias("names")).select(
+        "piece", "names", ((letter(1) * (1 << 21) + letter(2)) * (1 << 21) + letter(3)).alias("code"))
+    ordered = F.array_sort(F.collect_list(F.struct("names", "code")))
+    cut = single.join(holders, "piece").groupBy("name", "rows").agg(F.transform(ordered, lambda piece: piece.code).alias("codes"))
     percent = round(least * 100)
     # A name of n pieces shares at least ceil(least x n) with one alike, so one of the n - that + 1 rarest.
-    offered = F.size("ordered") - F.ceil(F.size("ordered") * F.lit(percent) / 100).cast("int") + 1
-    keys = rarest.select("name", F.explode(F.slice("ordered", F.lit(1), offered)).alias("key")).select("name", "key.piece")
-    one = keys.join(cut, "name")
-    two = one.select("piece", *(F.col(c).alias(f"other_{c}") for c in ("name", "rows", "pieces")))
-    size, other = F.size("pieces"), F.size("other_pieces")
-    near = one.join(two, "piece").filter(
-        (F.col("name") != F.col("other_name")) & (100 * size >= percent * other) & (100 * other >= percent * size)
-    ).withColumn("both", F.size(F.array_intersect("pieces", "other_pieces"))).filter(100 * F.col("both") >= percent * (size + other - F.col("both")))
+    offered = F.size("codes") - F.ceil(F.size("codes") * F.lit(percent) / 100).cast("int") + 1
+    cut = cut.withColumn("id", F.unhex(F.md5("name")))
+    # Only ids travel with the pieces, as names can have thousands of them.
+    one = cut.select("id", F.size("codes").alias("size"), F.posexplode(F.slice("codes", F.lit(1), offered)).alias("at", "code"))
+    two = one.select("code", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "at")))
+    # What follows the first piece that two names share bounds how many they can share; places count from 0.
+    most = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    pairs = one.join(two, "code").filter(
+        (F.col("id") < F.col("other_id")) & ((100 + percent) * most >= percent * (F.col("size") + F.col("other_size")))
+    ).select("id", "other_id").distinct()
+    shared, either = F.size(F.array_intersect("codes", "other_codes")), F.size("codes") + F.size("other_codes") - F.col("both")
+    others = cut.select(*(F.col(c).alias(f"other_{c}") for c in ("id", "name", "rows", "codes")))
+    near = pairs.join(cut, "id").join(others, "other_id").withColumn("both", shared).filter(100 * F.col("both") >= percent * either)
+    near = near.withColumn("similarity", F.col("both") / either)
     choice = lambda name, rows, similarity: F.struct((-F.col(rows)).alias("less"), F.col(name).alias("name"), similarity.alias("similarity"))
-    all_ = near.select("name", choice("other_name", "other_rows", F.col("both") / (size + other - F.col("both"))).alias("choice")).unionAll(
-        counted.select("name", choice("name", "rows", F.lit(1.0)).alias("choice")))
+    all_ = near.select("name", choice("other_name", "other_rows", F.col("similarity")).alias("choice")).unionAll(
+        near.select("other_name", choice("name", "rows", F.col("similarity")))).unionAll(
+        counted.select("name", choice("name", "rows", F.lit(1.0))))
     best = all_.groupBy("name").agg(F.min("choice").alias("best"))
     return counted.join(best, "name").select(
         F.col("name").alias(column), "rows", F.col("best.name").alias("proposed_name"), F.col("best.similarity").alias("similarity"))
