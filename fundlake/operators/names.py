@@ -38,6 +38,12 @@ def conform_fund_names(names: DataFrame) -> DataFrame:
     )
 
 
+def with_master_names(rows: DataFrame, masters: DataFrame) -> DataFrame:
+    """Rows with their ``fund_name`` replaced by its master; those without one are left out."""
+    known = masters.select(F.col("fund_name").alias("_known"), F.col("master_name").alias("_master"))
+    return rows.join(known, entity_name("fund_name") == F.col("_known")).withColumn("fund_name", F.col("_master")).drop("_known", "_master")
+
+
 def propose_names(names: DataFrame, column: str, least: float = 0.7) -> DataFrame:
     """One row per distinct name with the most used name that is alike as its proposed master.
 

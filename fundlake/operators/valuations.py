@@ -113,3 +113,26 @@ def valuation_intervals(valuations: DataFrame) -> DataFrame:
         "valuation_amount",
         F.lead("valuation_date").over(w).alias("next_valuation_date"),
     )
+
+
+def missing_quarters(valuations: DataFrame, subject: list[str], until: str) -> DataFrame:
+    """Runs of calendar quarters without a valuation, up to the quarter that ends on ``until``.
+
+    One row for each run after a subject's first valuation, with the last one before
+    it; a subject valued at 0 then is an exit and misses nothing. A run lies
+    between two neighbouring valuations, so each valuation is only compared with the next."""
+    end = F.lit(until).cast("date")
+    known = valuations.filter(F.col("valuation_amount").isNotNull() & (F.col("valuation_date") <= end))
+    next_date = F.lead("valuation_date").over(Window.partitionBy(*subject).orderBy("valuation_date"))
+    count = lambda day: F.year(day) * 4 + F.quarter(day)
+    return (
+        known.withColumn("next_date", F.coalesce(next_date, F.date_add(end, 1)))
+        .withColumn("quarters", (count("next_date") - count("valuation_date") - 1).cast("int"))
+        .filter((F.col("quarters") > 0) & (F.col("valuation_amount") != 0))
+        .select(
+            *subject, F.date_sub(F.add_months(F.trunc("valuation_date", "quarter"), 6), 1).alias("missing_from"),
+            F.date_sub(F.trunc("next_date", "quarter"), 1).alias("missing_to"), "quarters",
+            F.col("valuation_date").alias("last_valuation_date"), F.col("valuation_amount").alias("last_amount"),
+        )
+        .withColumn("is_overdue", F.col("missing_to") == end)
+    )

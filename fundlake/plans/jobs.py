@@ -46,6 +46,8 @@ from fundlake.streaming.sources import read_stream
 
 # Arrival time from which rows count as new for the incremental refresh.
 REFRESH_CUTOFF = "2025-01-01T00:00:00Z"
+# Last quarter whose valuations are due.
+CHASE_UNTIL = "2026-03-31"
 # Most files that one micro-batch of a stream-maintained table takes.
 FILES_PER_BATCH = 1000
 
@@ -646,3 +648,13 @@ def resolve_early_company_events(spark: SparkSession, root: str) -> DataFrame:
     funds = read_stream(spark, table_path(root, "fund_transactions"), FUND_RAW_SCHEMA, FILES_PER_BATCH)
     waiting.run(late_members.arrivals(companies, funds), os.path.join(work, "checkpoint"))
     return waiting.read(spark)
+
+
+def missing_valuations(spark: SparkSession, root: str) -> DataFrame:
+    """Funds and holdings whose valuation is missing for whole quarters, to be asked for."""
+    masters = conform_fund_names(spark, root)
+    funds = valuations.fund_valuations(names.with_master_names(staged_funds(spark, root), masters))
+    holdings = valuations.company_valuations(names.with_master_names(staged_companies(spark, root), masters))
+    columns = ["fund_name", "company_id", "valuation_date", "valuation_amount"]
+    both = funds.withColumn("company_id", F.lit(None).cast("string")).select(*columns).unionByName(holdings.select(*columns))
+    return valuations.missing_quarters(both, ["fund_name", "company_id"], CHASE_UNTIL)

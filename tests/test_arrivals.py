@@ -1,15 +1,17 @@
-"""What arrives late: events before their fund, and rows after the last test run."""
+"""What arrives late or not at all: funds after their events, rows after a test run, valuations."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.operators import company_nav, monitoring, names, quality
-from fundlake.plans import data_tests, incremental
+from fundlake.operators import company_nav, monitoring, names, quality, valuations
+from fundlake.plans import data_tests, incremental, jobs
 from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA, read_table
 from fundlake.streaming import late_members
 from fundlake.streaming.sources import read_stream
@@ -88,9 +90,9 @@ def test_only_new_rows_are_tested(spark, sf_small, tmp_path):
 def test_exact_allocation(spark, amounts, nav, want):
     day = dt.date(2024, 3, 31)
     rows = [("F", str(k), "n", day, amount and Decimal(amount)) for k, amount in enumerate(amounts)]
-    valuations = spark.createDataFrame(rows, "fund_name string, company_id string, company_name string, valuation_date date, valuation_amount decimal(18,2)")
+    parts = spark.createDataFrame(rows, "fund_name string, company_id string, company_name string, valuation_date date, valuation_amount decimal(18,2)")
     navs = spark.createDataFrame([("F", day, Decimal(nav)), ("G", day, None)], "fund_name string, nav_date date, nav decimal(28,2)")
-    found = company_nav.allocate_exactly(valuations, navs).orderBy("company_id").collect()
+    found = company_nav.allocate_exactly(parts, navs).orderBy("company_id").collect()
     assert [str(row.company_nav) for row in found] == want
     assert not want or sum(row.company_nav for row in found) == Decimal(nav)
 
@@ -112,3 +114,35 @@ def test_names_that_are_alike(spark):
     assert found["NORTHWIND FOOD"].proposed_name == "NORTHWIND FOODS" and found["NORTHWIND FOODS"].rows == 3
     assert found["ZETA"].proposed_name == "ZETA" and found["A"].similarity == 1.0 and len(found) == 6
     assert found["É" * 3000].proposed_name == "É" * 2999
+
+
+def test_missing_quarters(spark):
+    rng, until = random.Random(6), dt.date(2026, 3, 31)
+    days = {(fund, company, dt.date(2022, 1, 1) + dt.timedelta(days=rng.randrange(1700)))
+            for fund in "AB" for company in (None, *"123456") for _ in range(rng.choice([1, 4, 9]))}
+    rows = [(*row, rng.choice([None, Decimal(0), Decimal(5), Decimal(7)])) for row in sorted(days, key=str)]
+    quarter = lambda day: day.year * 4 + (day.month - 1) // 3
+    end = lambda number: dt.date((number + 1) // 4, (number + 1) % 4 * 3 + 1, 1) - dt.timedelta(days=1)
+    subjects, want = defaultdict(dict), set()
+    for fund, company, day, amount in rows:
+        if amount is not None and day <= until:
+            subjects[fund, company][day] = amount
+    for subject, known in subjects.items():
+        run, had = [], set(map(quarter, known))
+        for number in range(min(had), quarter(until) + 2):  # every quarter, and one more to close the last run
+            if number not in had and number <= quarter(until):
+                run.append(number)
+            elif run:
+                last = max(day for day in known if quarter(day) < run[0])
+                if known[last]:
+                    want.add((*subject, end(run[0]), end(run[-1]), len(run), last, known[last], end(run[-1]) == until))
+                run = []
+    table = spark.createDataFrame(rows, "fund_name string, company_id string, valuation_date date, valuation_amount decimal(18,2)")
+    assert {tuple(row) for row in valuations.missing_quarters(table, ["fund_name", "company_id"], str(until)).collect()} == want != set()
+
+
+def test_repeated_rows_miss_the_same_valuations(spark, sf_small, tmp_path):
+    for name in ("fund_transactions", "company_transactions"):
+        rows = read_table(spark, sf_small, name)
+        rows.unionAll(rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert _rows(jobs.missing_valuations(spark, str(tmp_path))) == _rows(jobs.missing_valuations(spark, sf_small)) != []
