@@ -124,3 +124,10 @@ def split_fund_events(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = tagged.filter(F.size("reasons") == 0).drop("reasons")
     quarantined = tagged.filter(F.size("reasons") > 0)
     return clean, quarantined
+
+
+def merge_deliveries(events: DataFrame) -> DataFrame:
+    """One row per event, however often it was delivered: rows that are equal in
+    all staged columns, NULL included, with their number and arrival times."""
+    return events.groupBy(*STAGED_FUND_COLUMNS).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))

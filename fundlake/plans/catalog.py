@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.quality import conflicting_company_names
 from fundlake.plans import warehouse
 from fundlake.sources import extracts
-from fundlake.sources.sinks import table_location
+from fundlake.sources.sinks import table_location, write_table
 from fundlake.sources.tables import COMPANY_COLUMNS, FUND_COLUMNS
 
 #: Layer of each published relation; those of the layers in VIEWS are views.
@@ -52,6 +52,15 @@ def _create_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.createTable(name, path, "parquet")
 
 
+def store_table(df: DataFrame, layer: str, name: str, root: str, target: str = "prod") -> DataFrame:
+    """Replace a table of a layer whole, so that SQL reads it by its name, and return it."""
+    spark, place = df.sparkSession, os.path.join(root, *table_location(layer, target))
+    _create_database(spark, catalog_database(layer, target), place)
+    full = f"{catalog_database(layer, target)}.{name}"
+    _create_table(spark, full, write_table(df, os.path.join(place, name)))
+    return spark.table(full)
+
+
 def publish_from_landing(spark: SparkSession, lines: DataFrame, root: str, target: str = "prod") -> DataFrame:
     """Build and name every relation; returns one row for each with its row count.
 

@@ -658,3 +658,18 @@ def missing_valuations(spark: SparkSession, root: str) -> DataFrame:
     columns = ["fund_name", "company_id", "valuation_date", "valuation_amount"]
     both = funds.withColumn("company_id", F.lit(None).cast("string")).select(*columns).unionByName(holdings.select(*columns))
     return valuations.missing_quarters(both, ["fund_name", "company_id"], CHASE_UNTIL)
+
+
+def repair_fund_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One clean ledger of fund events, so that no call or distribution counts twice.
+
+    SQL reads it as ``silver_prod_analytics_staging.fund_ledger``, and the unusable rows
+    with their reasons as ``fund_ledger_rejects`` beside it."""
+    work = job_dir(spark, "repaired_ledger", root)
+    clean, rejected = staging.split_fund_events(staging.stage_fund_events(_raw_funds(spark, root), keep=("received_at",)))
+    masters = conform_fund_names(spark, root)
+    unnamed = clean.join(masters.select(F.col("fund_name").alias("known")), entity_name("fund_name") == F.col("known"), "left_anti")
+    catalog.store_table(
+        rejected.unionByName(unnamed.withColumn("reasons", F.array(F.lit("blank_fund")))), "silver", "fund_ledger_rejects", work)
+    named = reporting.conform_column(names.with_master_names(clean, masters), "country", read_table(spark, root, "country_aliases"))
+    return catalog.store_table(staging.merge_deliveries(named), "silver", "fund_ledger", work)

@@ -84,3 +84,19 @@ def test_only_new_arrivals_are_merged(spark, sf_small, tmp_path):
     assert incremental.merge_arrivals(table, more, record) == 1
     changed = {name.split("/bucket=")[1].split("/")[0] for name, state_ in before.items() if _files(tmp_path / "state" / "table").get(name) != state_}
     assert len(changed) <= 1 and _rows(table.read(spark)) == of_all(more)
+
+
+def test_repaired_ledger_has_each_event_once(spark, odd_dir, tmp_path):
+    for name in ("fund_transactions", "company_transactions", "country_aliases"):
+        rows = read_table(spark, odd_dir, name)
+        (rows if name == "country_aliases" else rows.unionAll(rows)).write.parquet(f"{tmp_path}/{name}.parquet")
+    once = jobs.repair_fund_ledger(spark, odd_dir)
+    total = once.agg(F.sum("deliveries")).first()[0]
+    rejects = spark.table("silver_prod_analytics_staging.fund_ledger_rejects").count()
+    assert total + rejects == read_table(spark, odd_dir, "fund_transactions").count() and once.count() < total
+    assert once.select(*staging.STAGED_FUND_COLUMNS).distinct().count() == once.count()
+    assert once.filter("fund_name != upper(trim(fund_name)) or transaction_date is null").count() == 0
+    before = _rows(once.drop("deliveries"))
+    twice = jobs.repair_fund_ledger(spark, str(tmp_path))
+    assert _rows(twice.drop("deliveries")) == before and twice.agg(F.sum("deliveries")).first()[0] == 2 * total
+    assert spark.sql("SELECT * FROM silver_prod_analytics_staging.fund_ledger").count() == twice.count()
