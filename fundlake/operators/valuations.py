@@ -136,3 +136,18 @@ def missing_quarters(valuations: DataFrame, subject: list[str], until: str) -> D
         )
         .withColumn("is_overdue", F.col("missing_to") == end)
     )
+
+
+def marks_against_peers(valuations: DataFrame) -> DataFrame:
+    """How each fund values its companies beside the other funds that hold them on the same day.
+
+    ``markup`` is the geometric mean, over a fund's shared valuations, of its amount
+    over the geometric mean of the others' amounts. Logarithms are summed per company
+    and day, so no pairs of funds are formed. Amounts of 0 or less don't count."""
+    rows = valuations.filter("valuation_amount > 0").withColumn("log", F.ln(F.col("valuation_amount").cast("double")))
+    held = Window.partitionBy("company_id", "valuation_date")
+    shared = rows.withColumn("funds", F.count(F.lit(1)).over(held)).withColumn("logs", F.sum("log").over(held)).filter("funds > 1")
+    others = (F.col("logs") - F.col("log")) / (F.col("funds") - 1)
+    per_company = shared.groupBy("fund_name", "company_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("log") - others).alias("above"))
+    return per_company.groupBy("fund_name").agg(
+        F.sum("n").alias("shared_valuations"), F.count(F.lit(1)).alias("shared_companies"), F.exp(F.sum("above") / F.sum("n")).alias("markup"))

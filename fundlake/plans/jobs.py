@@ -673,3 +673,9 @@ def repair_fund_ledger(spark: SparkSession, root: str) -> DataFrame:
         rejected.unionByName(unnamed.withColumn("reasons", F.array(F.lit("blank_fund")))), "silver", "fund_ledger_rejects", work)
     named = reporting.conform_column(names.with_master_names(clean, masters), "country", read_table(spark, root, "country_aliases"))
     return catalog.store_table(staging.merge_deliveries(named), "silver", "fund_ledger", work)
+
+
+def fund_marks_against_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Funds that value shared companies higher or lower than others do; company 1 stands for other assets in each."""
+    rows = names.with_master_names(staged_companies(spark, root), conform_fund_names(spark, root))
+    return valuations.marks_against_peers(valuations.company_valuations(rows).filter("company_id != '1'"))
