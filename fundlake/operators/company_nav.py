@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.keys import calendar_date_key, surrogate_key
 from fundlake.functions.money import MONEY, MONEY_TOTAL, RATIO, cap, ratio
 from fundlake.operators.dimensions import flag_latest
-from fundlake.operators.ownership import fund_ownership
+from fundlake.operators.ownership import ownership_periods
 
 _RUN = (Window.unboundedPreceding, Window.currentRow)
 
@@ -82,7 +82,7 @@ def _times(amount, pct):
 
 
 def company_nav_by_ownership(
-    valuations: DataFrame, steps: DataFrame, dim_funds: DataFrame, limit: float = 1
+    valuations: DataFrame, steps: DataFrame, limit: float = 1
 ) -> DataFrame:
     """Method 1: valuation x latest ownership on or before the date, capped
     at ``limit`` (NULL stays NULL), to cents; valuations before the fund's
@@ -103,51 +103,32 @@ def company_nav_by_ownership(
     )
 
 
-def company_nav_by_ownership_all_prior(
-    valuations: DataFrame, steps: DataFrame, dim_funds: DataFrame, limit: float = 1
-) -> DataFrame:
+def company_nav_by_ownership_all_prior(valuations: DataFrame, steps: DataFrame, limit: float = 1) -> DataFrame:
     """Method 1 in its literal form: every valuation paired with every
     ownership day of its fund on or before the valuation date.
 
-    The set of prior ownership days depends only on (fund, valuation date),
-    so it is generated once per distinct pair — the day range from the
-    fund's first commitment to ``min(valuation_date, last commitment)``, no
-    inequality join — and takes each day's share from an equi-join with the
-    ownership days. Only then is it joined to the valuations on (fund,
-    date). Both joins are hinted as shuffle joins: the exploded sides are
-    far larger than their plan-time size estimates."""
-    bounds = steps.groupBy("fund_name").agg(
-        F.min("step_date").alias("first_day"), F.max("upto").alias("last_day")
+    Days with the same share travel as one period. Each distinct (fund,
+    valuation date) gets the periods up to that date as an array, which is joined
+    to the valuations on both columns, so that a large fund is spread over its
+    dates. Periods become days after the last shuffle. The arrays are larger than
+    planning assumes, so they are never broadcast."""
+    date = F.col("valuation_date")
+    periods = ownership_periods(steps).groupBy("fund_name").agg(
+        F.collect_list(F.struct("step_date", "until", "ownership_pct")).alias("periods")
     )
-    dates = valuations.select("fund_name", "valuation_date").distinct()
-    prior_days = dates.join(bounds, "fund_name").filter(
-        F.col("valuation_date") >= F.col("first_day")
-    ).select(
-        "fund_name",
-        "valuation_date",
-        F.explode(F.sequence("first_day", F.least("valuation_date", "last_day"))).alias("asof_date"),
+    prior = valuations.select("fund_name", "valuation_date").distinct().join(periods, "fund_name").select(
+        "fund_name", "valuation_date", F.filter("periods", lambda period: period["step_date"] <= date).alias("periods")
     )
-    daily = fund_ownership(steps).hint("shuffle_hash")
-    prior = prior_days.join(daily, ["fund_name", "asof_date"])
-    # Everything that depends on the valuation alone (keys, the current
-    # flag) is computed on the valuations, before the pairs multiply them.
-    kept = valuations.join(bounds, "fund_name").filter(F.col("valuation_date") >= F.col("first_day"))
-    latest = kept.groupBy("fund_name", "company_id").agg(F.max("valuation_date").alias("_latest"))
-    keyed = _keys(
-        kept.join(latest, ["fund_name", "company_id"]).withColumn("nav_date", F.col("valuation_date")),
-        True,
-    ).withColumn("is_current_company", F.coalesce(F.col("valuation_date") == F.col("_latest"), F.lit(False)))
-    rows = keyed.hint("shuffle_hash").join(prior, ["fund_name", "valuation_date"]).select(
-        "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
-        "nav_date", "asof_date",
-        cap(F.col("ownership_pct"), limit).alias("ownership_pct"),
-        "valuation_amount",
-        "is_current_company",
+    # A holding's latest valuation has prior days if any of its valuations has.
+    rows = valuations.withColumn("nav_date", date)
+    rows = flag_latest(_keys(rows, True), ["fund_name", "company_id"], "nav_date", "is_current_company")
+    by_period = rows.join(prior.hint("merge"), ["fund_name", "valuation_date"]).withColumn("period", F.explode("periods")).withColumn(
+        "ownership_pct", cap(F.col("period.ownership_pct"), limit)
     ).withColumn("company_nav", _times(F.col("valuation_amount"), F.col("ownership_pct")))
-    return rows.select(
-        "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name",
-        "nav_date", "asof_date", "ownership_pct", "valuation_amount", "company_nav",
-        "is_current_company",
+    return by_period.select(
+        "fund_key", "company_key", "nav_date_key", "fund_name", "company_id", "company_name", "nav_date",
+        F.explode(F.sequence("period.step_date", F.least("period.until", "nav_date"))).alias("asof_date"),
+        "ownership_pct", "valuation_amount", "company_nav", "is_current_company",
     )
 
 
@@ -167,7 +148,7 @@ def fund_scale_factors(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
     )
 
 
-def company_nav_by_allocation(valuations: DataFrame, scale: DataFrame, dim_funds: DataFrame) -> DataFrame:
+def company_nav_by_allocation(valuations: DataFrame, scale: DataFrame) -> DataFrame:
     """Method 2: valuation x the fund's scale factor on that date, to cents.
     Valuations on dates without a published fund NAV are dropped; rounding
     residue is not redistributed."""
@@ -190,7 +171,6 @@ def company_nav_comparison(
     valuations: DataFrame,
     steps: DataFrame,
     scale: DataFrame,
-    dim_funds: DataFrame,
     match: str = "exact",
 ) -> DataFrame:
     """Both methods side by side. Ownership is uncapped and matched on the

@@ -44,13 +44,17 @@ def commitment_steps(commitments: DataFrame, sizes: DataFrame, as_of: str) -> Da
     )
 
 
+def ownership_periods(steps: DataFrame) -> DataFrame:
+    """The steps with ``until``, the last day on which each one's share holds."""
+    w = Window.partitionBy("fund_name").orderBy("step_date")
+    return steps.withColumn("until", F.coalesce(F.date_sub(F.lead("step_date").over(w), 1), F.col("upto")))
+
+
 def fund_ownership(steps: DataFrame) -> DataFrame:
     """One row per fund and day of its commitment period with the share."""
-    w = Window.partitionBy("fund_name").orderBy("step_date")
-    until = F.coalesce(F.date_sub(F.lead("step_date").over(w), 1), F.col("upto"))
-    return steps.withColumn("_until", until).select(
+    return ownership_periods(steps).select(
         "fund_name",
-        F.explode(F.sequence("step_date", "_until")).alias("asof_date"),
+        F.explode(F.sequence("step_date", "until")).alias("asof_date"),
         "ownership_pct",
     )
 

@@ -19,6 +19,7 @@ from fundlake.operators import (
     company_nav,
     dimensions,
     flows,
+    forecast,
     monitoring,
     names,
     nav,
@@ -29,7 +30,7 @@ from fundlake.operators import (
     staging,
     valuations,
 )
-from fundlake.plans import catalog, data_tests, incremental, warehouse
+from fundlake.plans import catalog, data_tests, incremental, releases, warehouse
 from fundlake.plans.inputs import (
     AS_OF,
     QUARTER_END_LIMIT,
@@ -44,7 +45,7 @@ from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA, read_ta
 from fundlake.streaming import arrivals, enrich, late_members, state
 from fundlake.streaming.sources import read_stream
 
-# Arrival time from which rows count as new for the incremental refresh.
+# Arrival time from which rows count as new for the incremental refresh and the release check.
 REFRESH_CUTOFF = "2025-01-01T00:00:00Z"
 # Last quarter whose valuations are due.
 CHASE_UNTIL = "2026-03-31"
@@ -192,7 +193,6 @@ class _CompanyInputs:
         self.steps = ownership.commitment_steps(
             flows.daily_commitments(funds), flows.fund_size_latest(funds), AS_OF
         )
-        self.dim_funds = dimensions.dim_funds(funds)
         self.dim_company = dimensions.dim_company(self.companies)
         series = nav.nav_series_from_ledger(funds)
         self.fund_nav = nav.fund_nav(series)
@@ -202,10 +202,10 @@ class _CompanyInputs:
         return company_nav.fund_scale_factors(self.valuations, self.fund_nav)
 
     def method_one(self) -> DataFrame:
-        return company_nav.company_nav_by_ownership(self.valuations, self.steps, self.dim_funds)
+        return company_nav.company_nav_by_ownership(self.valuations, self.steps)
 
     def method_two(self) -> DataFrame:
-        return company_nav.company_nav_by_allocation(self.valuations, self.scale(), self.dim_funds)
+        return company_nav.company_nav_by_allocation(self.valuations, self.scale())
 
     def holdings(self) -> DataFrame:
         return reporting.current_company_holdings(self.method_one(), self.dim_company)
@@ -217,7 +217,7 @@ def company_nav_by_ownership(spark: SparkSession, root: str) -> DataFrame:
 
 def company_nav_by_ownership_all_prior(spark: SparkSession, root: str) -> DataFrame:
     c = _CompanyInputs(spark, root)
-    return company_nav.company_nav_by_ownership_all_prior(c.valuations, c.steps, c.dim_funds)
+    return company_nav.company_nav_by_ownership_all_prior(c.valuations, c.steps)
 
 
 def fund_scale_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -230,12 +230,12 @@ def company_nav_by_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def company_nav_comparison(spark: SparkSession, root: str) -> DataFrame:
     c = _CompanyInputs(spark, root)
-    return company_nav.company_nav_comparison(c.valuations, c.steps, c.scale(), c.dim_funds, "exact")
+    return company_nav.company_nav_comparison(c.valuations, c.steps, c.scale(), "exact")
 
 
 def company_nav_comparison_asof(spark: SparkSession, root: str) -> DataFrame:
     c = _CompanyInputs(spark, root)
-    return company_nav.company_nav_comparison(c.valuations, c.steps, c.scale(), c.dim_funds, "asof")
+    return company_nav.company_nav_comparison(c.valuations, c.steps, c.scale(), "asof")
 
 
 def reconcile_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -490,6 +490,17 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compare_warehouse_builds(spark: SparkSession, root: str) -> DataFrame:
+    """How the rows that arrived since REFRESH_CUTOFF change each gold table; the changed rows are stored
+    beside the two builds, and published tables stay as they are."""
+    raw = _raw_funds(spark, root), _raw_companies(spark, root)
+    before = [rows.filter(F.col("received_at") < F.lit(REFRESH_CUTOFF).cast("timestamp")) for rows in raw]
+    work = job_dir(spark, "release_check", root)
+    old = releases.build_tables(spark, *before, os.path.join(work, "old"))
+    new = releases.build_tables(spark, *raw, os.path.join(work, "new"))
+    return releases.compare_builds(old, new, os.path.join(work, "changes"))
+
+
 def publish_warehouse_from_landing(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
     """All relations built from the landed files and named in the catalog, with their row counts."""
     work = job_dir(spark, "named_warehouse", root)
@@ -579,6 +590,12 @@ def fund_nav_restatements(spark: SparkSession, root: str) -> DataFrame:
     return nav.fund_nav_restatements(staged, fund_nav_quarter_end(spark, root), QUARTER_END_LIMIT)
 
 
+def forecast_fund_cash_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and distributions to expect in the eight quarters after the report date, from funds of the same age."""
+    events = names.with_master_names(staged_funds(spark, root), conform_fund_names(spark, root))
+    return forecast.forecast_cash_flows(events, REPORT_DATE)
+
+
 def fund_performance_multiples(spark: SparkSession, root: str) -> DataFrame:
     return reporting.fund_performance_multiples(
         staged_funds(spark, root), nav.fund_nav_as_of(nav_series(spark, root), REPORT_DATE), REPORT_DATE

@@ -751,6 +751,30 @@ FROM staged_company c LEFT JOIN (
   WHERE trim(fund_name, ' ') <> '' GROUP BY 1) f ON f.fund = upper(c.fund_name)"""
 
 
+def _changes(name: str, sql: str, keys: tuple[str, ...]) -> str:
+    """Counts of rows that differ between the tables of all rows and those received before 2025."""
+    before = sql
+    for table in ("fund_transactions", "company_transactions"):
+        before = before.replace(
+            f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00') AS {table}")
+    matched = " AND ".join(f"o.r.{key} IS NOT DISTINCT FROM n.r.{key}" for key in keys)
+    return f"""SELECT '{name}' AS table_name, count(o.r) AS old_rows, count(n.r) AS new_rows,
+  count(*) FILTER (o.r IS NULL) AS added, count(*) FILTER (n.r IS NULL) AS removed,
+  count(*) FILTER (o.r IS NOT NULL AND n.r IS NOT NULL AND o.r IS DISTINCT FROM n.r) AS changed,
+  count(*) FILTER (o.r IS NOT DISTINCT FROM n.r) AS unchanged
+FROM (SELECT t AS r FROM ({before}) t) o FULL JOIN (SELECT t AS r FROM ({sql}) t) n ON {matched}"""
+
+
+_COMPANY_FACT_KEY = ("fund_name", "company_id", "nav_date")
+COMPARE_WAREHOUSE_BUILDS_SQL = " UNION ALL ".join((
+    _changes("dim_funds", DIM_FUNDS_SQL, ("fund_key",)),
+    _changes("dim_company", DIM_COMPANY_SQL, ("company_key",)),
+    _changes("fact_fund_nav_over_time", FUND_NAV_SQL, ("fund_name", "valuation_date_anchor", "nav")),
+    _changes("fact_company_nav_over_time_m_one", COMPANY_NAV_BY_OWNERSHIP_SQL, _COMPANY_FACT_KEY),
+    _changes("fact_company_nav_over_time_m_two", COMPANY_NAV_BY_ALLOCATION_SQL, _COMPANY_FACT_KEY),
+    _changes("fact_company_nav_all", COMPANY_NAV_COMPARISON_SQL, _COMPANY_FACT_KEY),
+))
+
 ALL = {
     "stage_fund_events": STAGE_FUND_EVENTS_SQL,
     "stage_company_events": STAGE_COMPANY_EVENTS_SQL,
@@ -819,4 +843,5 @@ ALL = {
     "feed_alarms_by_season": FEED_ALARMS_BY_SEASON_SQL,
     "data_test_history": DATA_TEST_HISTORY_SQL,
     "resolve_early_company_events": RESOLVE_EARLY_COMPANY_EVENTS_SQL,
+    "compare_warehouse_builds": COMPARE_WAREHOUSE_BUILDS_SQL,
 }

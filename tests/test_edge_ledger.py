@@ -109,7 +109,7 @@ def test_ownership_days(ledger):
 
 def test_company_nav_both_methods(ledger):
     m1 = {(r.fund_name, r.company_id, r.nav_date): r.company_nav
-          for r in company_nav.company_nav_by_ownership(ledger["vals"], ledger["steps"], ledger["dim_funds"]).collect()}
+          for r in company_nav.company_nav_by_ownership(ledger["vals"], ledger["steps"]).collect()}
     assert m1 == {
         ("ALDER", "ASH", D("2021-01-02")): Decimal("45.00"),
         ("ALDER", "BAY", D("2021-01-02")): Decimal("90.00"),
@@ -118,14 +118,14 @@ def test_company_nav_both_methods(ledger):
         ("BIRCH", "BAY", D("2021-01-01")): None,
     }
     m2 = {(r.fund_name, r.company_id, r.nav_date): r.company_nav
-          for r in company_nav.company_nav_by_allocation(ledger["vals"], ledger["scale"], ledger["dim_funds"]).collect()}
+          for r in company_nav.company_nav_by_allocation(ledger["vals"], ledger["scale"]).collect()}
     assert m2 == {
         ("ALDER", "ASH", D("2021-01-02")): Decimal("36.67"),
         ("ALDER", "BAY", D("2021-01-02")): Decimal("73.33"),
         ("ALDER", "ASH", D("2021-01-07")): None,
         ("BIRCH", "BAY", D("2021-01-01")): Decimal("30.00"),
     }
-    both = company_nav.company_nav_comparison(ledger["vals"], ledger["steps"], ledger["scale"], ledger["dim_funds"])
+    both = company_nav.company_nav_comparison(ledger["vals"], ledger["steps"], ledger["scale"])
     assert {(r.fund_name, r.company_id, r.nav_date) for r in both.collect()} == {
         ("ALDER", "ASH", D("2021-01-02")),
         ("ALDER", "BAY", D("2021-01-02")),
@@ -134,14 +134,14 @@ def test_company_nav_both_methods(ledger):
 
 
 def test_literal_method_one_pairs_every_prior_day(ledger):
-    rows = company_nav.company_nav_by_ownership_all_prior(ledger["vals"], ledger["steps"], ledger["dim_funds"])
+    rows = company_nav.company_nav_by_ownership_all_prior(ledger["vals"], ledger["steps"])
     assert rows.count() == 13
     current = {(r.company_id, r.nav_date) for r in rows.collect() if r.is_current_company and r.fund_name == "ALDER"}
     assert current == {("ASH", D("2021-01-07")), ("BAY", D("2021-01-02"))}
 
 
 def test_current_flag_and_keys(ledger):
-    m1 = company_nav.company_nav_by_ownership(ledger["vals"], ledger["steps"], ledger["dim_funds"]).collect()
+    m1 = company_nav.company_nav_by_ownership(ledger["vals"], ledger["steps"]).collect()
     current = {(r.company_id, r.nav_date) for r in m1 if r.is_current_company and r.fund_name == "ALDER"}
     assert current == {("ASH", D("2021-01-07")), ("BAY", D("2021-01-02"))}
     import hashlib
