@@ -67,7 +67,10 @@ Rafael Ramón Raquel Raúl Ricardo Roberto Rocío Rodrigo Rosa Rubén Salvador S
 """.split()
 _WORD = r"(?:[ODL]['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+"
 _INITIALS = r"(?:(?:\p{Lu}\.[ -]?)*\p{Lu}\. ?)"
-_LINKS = "(?:(?:von|vom|zu|zum|zur|van|der|den|de|del|la|las|los|du|des|le|di|da|y|e) ){0,3}"
+_PARTICLES = "von|vom|zu|zum|zur|van|der|den|de|del|la|las|los|du|des|le|di|da|y|e"
+_LINKS = f"(?:(?:{_PARTICLES}) ){{0,3}}"
+#: Parts of names that are common words, also where a sentence begins with them.
+_PARTICLE = f"^(?i:{_PARTICLES})$"
 NAME = rf"{TITLE}{_INITIALS}?{_LINKS}{_WORD}(?: {_INITIALS}?{_LINKS}{_WORD}){{0,2}}"
 
 
@@ -236,7 +239,7 @@ def patterns(text: Column) -> Column:
     titled = F.regexp_extract_all(text, F.lit(NAME), F.lit(0))
     words = F.flatten(F.transform(titled, lambda name: F.regexp_extract_all(
         F.regexp_replace(name, "^" + TITLE, ""), F.lit(_WORD), F.lit(0))))
-    known = F.array_join(F.reverse(F.array_sort(F.array_distinct(F.filter(words, lambda word: F.length(word) > 2)))), "|")
+    known = F.array_join(F.reverse(F.array_sort(F.array_distinct(F.filter(words, lambda word: ~word.rlike(_PARTICLE))))), "|")
     own = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}])(?:"), known, F.lit(r")(?![\p{L}\p{M}])"))
     return F.when(text.rlike(TITLE) & (known != ""), own).otherwise(F.lit(ANY))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.common import stored
+from fundlake.sources.sinks import path_exists
 
 #: Changes whenever a rule does.
 VERSION = "1"
@@ -28,6 +29,7 @@ RULES = (
 )
 BASE = ("assign", "access", "hex")
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+_LEDGER = f"blob string, version string, spans {_SPANS}"
 
 
 def _spans(text: Column, rank: int) -> Column:
@@ -59,20 +61,40 @@ def scan(blobs: DataFrame) -> DataFrame:
     return blobs.select("blob", F.lit(VERSION).alias("version"), spans.alias("spans"))
 
 
-def update_ledger(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The ledger with all blobs of ``documents`` scanned under the present rules."""
+def scan_new(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Ledger rows of the blobs of ``documents`` that were not yet scanned under the present rules."""
     blobs = documents.select(F.coalesce("text", F.lit("")).alias("text")).select(F.sha2("text", 256).alias("blob"), "text")
     if ledger is not None:
-        blobs = blobs.join(ledger.filter(F.col("version") == VERSION), "blob", "left_anti")
-    new = stored(scan(blobs.dropDuplicates(["blob"])), "secret-ledger")
+        blobs = blobs.join(ledger.filter(F.col("version") == VERSION).select("blob"), "blob", "left_anti")
+    return scan(blobs.dropDuplicates(["blob"]))
+
+
+def update_ledger(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """The ledger with all blobs of ``documents`` scanned under the present rules."""
+    new = stored(scan_new(documents, ledger), "secret-ledger")
     return new if ledger is None else ledger.unionByName(new)
 
 
+def update_stored_ledger(documents: DataFrame, path: str) -> DataFrame:
+    """The same for a ledger that lasts at ``path``; new rows are added to its files.
+
+    Two runs at once may both add a blob, which then counts once."""
+    spark = documents.sparkSession
+    ledger = spark.read.schema(_LEDGER).parquet(path) if path_exists(spark, path) else None
+    scan_new(documents, ledger).write.mode("append").parquet(path)
+    return spark.read.schema(_LEDGER).parquet(path).dropDuplicates(["blob", "version"])
+
+
 def find_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Rows (doc_id, spans), one for each document; null texts count as empty.
 
-    ``spans`` holds start, end (exclusive, in characters) and kind, in order."""
-    known = update_ledger(documents, ledger).filter((F.col("version") == VERSION) & (F.size("spans") > 0))
+    ``spans`` holds start, end (exclusive, in characters) and kind, in order. Repeated rows each get theirs."""
+    return look_up(documents, update_ledger(documents, ledger))
+
+
+def look_up(documents: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What :func:`find_secrets` returns, from a ledger that has all blobs of ``documents``."""
+    known = ledger.filter((F.col("version") == VERSION) & (F.size("spans") > 0))
     blobs = documents.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
     return blobs.join(known.select("blob", "spans"), "blob", "left").select(
         "doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
