@@ -35,7 +35,7 @@ CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A space before white space or the end; without one, each space begins a piece.
 ODD_SPACE = re.compile(r" (?:\s|\Z)")
 #: Chunks that are remembered: how many, and up to what length.
-REMEMBERED, SHORT = 200_000, 48
+REMEMBERED, SHORT = 50_000, 48
 FOLLOWERS = 1_000
 BLOCK = 65_536
 NEVER = 1 << 60
