@@ -162,6 +162,35 @@ def size_checked_broadcast(dim: DataFrame, max_bytes: int | None = None) -> Data
     return F.broadcast(dim) if rows * DIMENSION_ROW_BYTES <= max_bytes else dim
 
 
+# Tasks that share the rows of one frequent name in a lookup.
+SHARES = 64
+
+
+def frequent_names(names: DataFrame, column: str, rows: str | None = None) -> DataFrame:
+    """Names that more than one in a thousand rows has, so fewer than a thousand names.
+
+    ``rows`` is the column with a name's number of rows if they are counted already."""
+    counted = names.groupBy(column).agg(F.sum(rows or F.lit(1)).alias("_rows"))
+    total = counted.agg(F.sum("_rows").alias("_total"))
+    return counted.crossJoin(F.broadcast(total)).filter(
+        F.col(column).isNotNull() & (F.col("_rows") * 1000 > F.col("_total"))).select(F.col(column).alias("_frequent"))
+
+
+def share_out(rows: DataFrame, name: Column, members: DataFrame, member: str, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a lookup of ``name`` among ``members``, to be joined on ``_name`` and ``_share``.
+
+    The rows of a frequent name, and those without a name, are dealt to several
+    tasks, and the frequent name's member is copied to each of them."""
+    few = F.broadcast(frequent)
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(SHARES)).cast("int")
+    dealt = rows.withColumn("_name", name).join(few, F.col("_name") == F.col("_frequent"), "left").withColumn(
+        "_share", F.when(F.col("_name").isNull() | F.col("_frequent").isNotNull(), share).otherwise(0)).drop("_frequent")
+    shares = F.when(F.col("_frequent").isNotNull(), F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
+    copied = members.withColumnRenamed(member, "_name").join(few, F.col("_name") == F.col("_frequent"), "left").withColumn(
+        "_share", F.explode(shares)).drop("_frequent")
+    return dealt, copied
+
+
 def dim_funds_history(staged_funds: DataFrame) -> DataFrame:
     """The size, sector and geography of each fund with the dates they held.
 

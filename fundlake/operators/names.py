@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import entity_name
+from fundlake.operators.dimensions import frequent_names, share_out
 
 _SPACES = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 
@@ -40,9 +41,13 @@ def conform_fund_names(names: DataFrame) -> DataFrame:
 
 
 def with_master_names(rows: DataFrame, masters: DataFrame) -> DataFrame:
-    """Rows with their ``fund_name`` replaced by its master; those without one are left out."""
-    known = masters.select(F.col("fund_name").alias("_known"), F.col("master_name").alias("_master"))
-    return rows.join(known, entity_name("fund_name") == F.col("_known")).withColumn("fund_name", F.col("_master")).drop("_known", "_master")
+    """Rows with their ``fund_name`` replaced by its master; those without one are left out.
+
+    A fund with a large part of all rows is looked up in several tasks."""
+    known = masters.select("fund_name", F.col("master_name").alias("_master"))
+    named, copies = share_out(
+        rows.filter(F.col("fund_name").isNotNull()), entity_name("fund_name"), known, "fund_name", frequent_names(masters, "fund_name", "rows"))
+    return named.join(copies, ["_name", "_share"]).withColumn("fund_name", F.col("_master")).select(*rows.columns)
 
 
 def propose_names(names: DataFrame, column: str, least: float = 0.7) -> DataFrame:
