@@ -2,10 +2,9 @@
 
 Several valuations can land on one fund-day or holding-day. The winner is
 picked with a grouped ``min`` over a struct of ranking keys rather than a
-``row_number`` window: the aggregate runs partially on the map side, so a
-hot fund with thousands of rows per day is reduced before the shuffle, and
-the shuffle is keyed by (entity, day), which spreads a large fund over many
-tasks."""
+``row_number`` window: for funds the aggregate runs partially on the map side,
+so a hot fund with thousands of rows per day is reduced before the shuffle. The
+shuffle is keyed by (entity, day), which spreads a large fund over many tasks."""
 
 from __future__ import annotations
 
@@ -80,20 +79,23 @@ def company_valuations(staged: DataFrame, pick: str = "index") -> DataFrame:
     index_keys = [_null_last(F.col("idx")).alias("i1"), F.col("idx").alias("i2")]
     amount_keys = [_null_last(F.col("amount")).alias("a1"), (-F.col("amount")).alias("a2")]
     if pick == "index":
-        keys = index_keys + amount_keys
+        ranks = index_keys + amount_keys
     elif pick == "amount":
-        keys = amount_keys + index_keys
+        ranks = amount_keys + index_keys
     else:
         raise ValueError(f"unknown pick rule {pick!r}")
     best = F.min(
         F.struct(
-            *keys,
+            *ranks,
             _null_last(F.col("company_name")).alias("n1"),
             F.col("company_name").alias("company_name"),
             F.col("amount").alias("amount"),
         )
     ).alias("best")
-    return rows.groupBy("fund_name", "company_id", "valuation_date").agg(best).select(
+    # Nearly every row has a day of its own. So the rows are moved first, as sorting
+    # them before that, to combine some, takes memory for a whole input split.
+    keys = ["fund_name", "company_id", "valuation_date"]
+    return rows.repartition(*keys).groupBy(*keys).agg(best).select(
         "fund_name",
         "company_id",
         F.col("best.company_name").alias("company_name"),

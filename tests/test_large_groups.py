@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fundlake.operators import dimensions, names
+from fundlake.operators import dimensions, names, valuations
+from fundlake.plans import releases
+from fundlake.sources.tables import COMPANY_COLUMNS
+from fundlake.streaming import enrich
 
 
 def test_rows_of_a_frequent_fund_are_shared_out(spark):
@@ -19,3 +22,19 @@ def test_rows_of_a_frequent_fund_are_shared_out(spark):
     found = names.with_master_names(rows, masters)
     assert found.columns == rows.columns
     assert found.count() == 3990 and found.filter("fund_name = 'BIG FUND'").count() == 1500
+
+
+def _sorted_before_moving(df) -> bool:
+    """Whether the plan combines rows, which needs sorting, below its last shuffle."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return "Aggregate" in plan[plan.rindex("Exchange"):]
+
+
+def test_single_rows_are_not_sorted_before_they_move(spark):
+    staged = spark.createDataFrame(
+        [("F", "1", "One", "VALUATION", "2024-01-01", 5), ("F", "1", "One", "VALUATION", "2024-01-01", 7)],
+        "fund_name string, company_id string, company_name string, transaction_type string, day string, amount int",
+    ).selectExpr("*", "date(day) as transaction_date", "cast(null as decimal(18,6)) as transaction_index", "cast(amount as decimal(18,2)) as transaction_amount")
+    found = valuations.company_valuations(staged)
+    assert not _sorted_before_moving(found)
+    assert [int(row.valuation_amount) for row in found.collect()] == [7]
