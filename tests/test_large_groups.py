@@ -38,3 +38,16 @@ def test_single_rows_are_not_sorted_before_they_move(spark):
     found = valuations.company_valuations(staged)
     assert not _sorted_before_moving(found)
     assert [int(row.valuation_amount) for row in found.collect()] == [7]
+
+
+def test_frequent_names_keep_their_keys_in_lookups(spark):
+    raw = spark.createDataFrame(
+        [(name, company) for name in (" f", "F", "G", None, " ") for company in ("1", "2", None)], "fund_name string, company_id string")
+    raw = raw.select(*(F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in COMPANY_COLUMNS),
+                     F.lit("2024-01-01").cast("timestamp").alias("received_at"))
+    funds = spark.createDataFrame([("_UNKNOWN", "UNKNOWN"), ("kf", "F")], "fund_key string, fund_name string")
+    companies = spark.createDataFrame([("k1", "1"), ("k2", "2")], "company_key string, company_id string")
+    frequent = [spark.createDataFrame([(name,)], "_frequent string") for name in ("F", "1")]
+    found = enrich.enrich_company_events(raw, funds, companies, *frequent).select("fund_key", "company_key").collect()
+    assert sorted(map(tuple, found)) == sorted(
+        (fund, company) for fund in ("kf", "kf", "_UNKNOWN", "_UNKNOWN", "_UNKNOWN") for company in ("k1", "k2", "_UNKNOWN"))
