@@ -40,6 +40,13 @@ def test_single_rows_are_not_sorted_before_they_move(spark):
     assert [int(row.valuation_amount) for row in found.collect()] == [7]
 
 
+def test_builds_are_not_sorted_before_they_move(spark):
+    old, new = (spark.createDataFrame(rows, "k string, v int") for rows in ([("a", 1), (None, 2)], [("a", 3), (None, 2), ("b", 4)]))
+    found = releases.changed_rows(old, new, ("k",))
+    assert not _sorted_before_moving(found)
+    assert sorted((row.k, row.change) for row in found.collect()) == [("a", "changed"), ("b", "added")]
+
+
 def test_frequent_names_keep_their_keys_in_lookups(spark):
     raw = spark.createDataFrame(
         [(name, company) for name in (" f", "F", "G", None, " ") for company in ("1", "2", None)], "fund_name string, company_id string")
