@@ -140,6 +140,14 @@ def test_literal_method_one_pairs_every_prior_day(ledger):
     assert current == {("ASH", D("2021-01-07")), ("BAY", D("2021-01-02"))}
 
 
+def test_facts_from_shared_factors(ledger):
+    facts = company_nav.company_facts(company_nav.company_factors(ledger["vals"], ledger["steps"], ledger["scale"]))
+    alone = (company_nav.company_nav_by_ownership(ledger["vals"], ledger["steps"]), company_nav.company_nav_by_allocation(ledger["vals"], ledger["scale"]),
+             company_nav.company_nav_comparison(ledger["vals"], ledger["steps"], ledger["scale"]))
+    for shared, own in zip(facts, alone):
+        assert shared.schema.names == own.schema.names and sorted(map(str, shared.collect())) == sorted(map(str, own.collect()))
+
+
 def test_current_flag_and_keys(ledger):
     m1 = company_nav.company_nav_by_ownership(ledger["vals"], ledger["steps"]).collect()
     current = {(r.company_id, r.nav_date) for r in m1 if r.is_current_company and r.fund_name == "ALDER"}

@@ -15,3 +15,27 @@ def test_rows_move_without_key_hashes(spark):
         plan = fact._jdf.queryExecution().analyzed().toString()
         above, moved = plan.split("RepartitionByExpression", 1)
         assert "md5" in above and "md5" not in moved
+
+
+def test_stored_factors_give_all_company_facts(spark):
+    """The three facts of a build move no valuations of their own."""
+    from fundlake.plans import warehouse
+    from fundlake.sources.tables import COMPANY_RAW_SCHEMA, FUND_RAW_SCHEMA
+
+    stored = lambda name, df: spark.createDataFrame([], df.schema)
+    rel = warehouse.relations(spark, spark.createDataFrame([], FUND_RAW_SCHEMA), spark.createDataFrame([], COMPANY_RAW_SCHEMA), keep=stored)
+    for name in ("fact_company_nav_over_time_m_one", "fact_company_nav_over_time_m_two", "fact_company_nav_all"):
+        plan = rel[name]._jdf.queryExecution().analyzed().toString()
+        assert "Join" not in plan and "Repartition" not in plan
+
+
+def test_repeated_surrogate_keys(spark):
+    from fundlake.operators.quality import Check, run_checks
+
+    rows = [("a", "bc", 1), ("ab", "c", 1), ("a", None, 1), (None, "a", 1), ("x", "y", 2), ("x", "y", 2), (None, None, 3), (None, None, 3)]
+    facts = spark.createDataFrame(rows, "fund_key string, company_key string, number int")
+    pair = ("fund_key", "company_key")
+    checks = [Check("t", "unique_combination", "pair", columns=pair), Check("t", "unique", "company_key"), Check("t", "unique", "number"),
+              Check("t", "unique_combination", "filled", columns=pair, where="fund_key is not null")]
+    assert {r.column_name: r.failures for r in run_checks({"t": facts}, checks).collect()} == {
+        "pair": 2, "company_key": 1, "number": 3, "filled": 1}
