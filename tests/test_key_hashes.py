@@ -39,3 +39,13 @@ def test_repeated_surrogate_keys(spark):
               Check("t", "unique_combination", "filled", columns=pair, where="fund_key is not null")]
     assert {r.column_name: r.failures for r in run_checks({"t": facts}, checks).collect()} == {
         "pair": 2, "company_key": 1, "number": 3, "filled": 1}
+
+
+def test_prior_days_move_without_key_hashes(spark):
+    values = spark.createDataFrame([], "fund_name string, company_id string, company_name string, valuation_date date, valuation_amount decimal(18,2)")
+    steps = spark.createDataFrame([], "fund_name string, step_date date, upto date, ownership_pct decimal(19,10)")
+    plan = company_nav.company_nav_by_ownership_all_prior(values, steps)._jdf.queryExecution().optimizedPlan().toString()
+    above, joined = plan.split("Join", 1)
+    assert "md5" in above and "md5" not in joined
+    # Hashed below both steps that multiply rows.
+    assert above.rindex("md5") > above.rindex("Generate")
