@@ -42,9 +42,13 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Licences of all documents, which lie in folders by source and language."""
+    """Licences of all documents, which lie in folders by source and language.
+
+    A document that is nothing but a licence text covers those of its folder that have no notice."""
     path = F.concat_ws("/", "source", "lang", F.concat("doc_id", F.lit(".txt")))
-    return licenses.find_licenses(read(spark, folder, "documents").select("doc_id", "text", path.alias("path")))
+    foldered = F.col("source").isNotNull() & F.col("lang").isNotNull()
+    files = read(spark, folder, "documents").select("doc_id", "text", path.alias("path"), foldered.alias("foldered"))
+    return licenses.find_licenses(files, unnamed=F.col("foldered"))
 
 
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,10 @@ TEXTS = Path(__file__).parent / "license_texts"
 NOTICE = r"(?i)licen[cs]e|public domain|\bSPDX\b|redistribution|permission is hereby granted|permission to use, copy"
 SPDX_TAG = r"(?i)SPDX-License-Identifier:\s*\(*([a-z0-9.+-]+)"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
-#: Least cosine of a line, and of a larger part: prose shares its common words with full texts.
-MIN_COSINE, MIN_LARGE = 0.4, 0.6
+#: Every full licence text disclaims warranties, or adds permissions to one that does; what has fewer characters is a notice.
+LICENSE_TEXT, LEAST_TEXT = r"(?i)warrant|additional\s+permissions", 500
+#: Least cosine of a line, of a larger part (prose shares its common words with full texts), and of a text that is nothing but a licence.
+MIN_COSINE, MIN_LARGE, MIN_WHOLE = 0.4, 0.6, 0.9
 
 
 def terms(text: Column) -> Column:
@@ -76,14 +78,15 @@ def _templates(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFra
     return weighed.join(length, "template").select("term", "template", "license", "rarity", (F.col("weight") / F.col("length")).alias("share"))
 
 
-def notices(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def notices(files: DataFrame, templates: dict[str, str] | None = None, unnamed: Column | None = None) -> DataFrame:
     """Rows (notice, license, cosine) for each distinct part of a file that matches a template.
 
     ``notice`` is the part's digest. Only distinct parts are compared, so a notice in
     very many files is one row."""
     templates = list(templates.items()) if templates else all_templates()
+    unnamed = F.lit(False) if unnamed is None else unnamed
     vectors = _templates(files.sparkSession, templates)
-    lines = files.select(F.explode(_parts(F.col("path"), F.col("text"))).alias("part")).select("part.text").distinct().select(
+    lines = files.select(F.explode(_parts(F.col("path"), F.col("text"), unnamed)).alias("part")).select("part.text").distinct().select(
         _digest(F.col("text")).alias("notice"), "text")
     counted = lines.select("notice", F.explode(terms(F.col("text"))).alias("term")).groupBy("notice", "term").agg(
         F.count("*").alias("times")
@@ -115,7 +118,7 @@ def _digest(part: Column) -> Column:
     return F.sha2(part, 256)
 
 
-def _parts(path: Column, text: Column) -> Column:
+def _parts(path: Column, text: Column, unnamed: Column) -> Column:
     """What is compared of a file, as structs (rank, text); larger parts have higher ranks."""
     ranked = lambda rank, parts: F.transform(F.array_distinct(parts), lambda part: F.struct(F.lit(rank).alias("rank"), part.alias("text")))
     speaking = lambda parts: F.filter(parts, lambda part: part.rlike(NOTICE))
@@ -124,33 +127,39 @@ def _parts(path: Column, text: Column) -> Column:
     code = F.array_position(F.transform(lines, lambda line: line.rlike(r"^\s*(?:$|#|//|/?\*|--|;|%|<!--)")), False)
     header = F.when(text.rlike(r"^\s*/\*"), F.substring_index(text, "*/", 1)).otherwise(
         F.array_join(F.slice(lines, F.lit(1), F.when(code > 0, code - 1).otherwise(F.size(lines)).cast("int")), "\n"))
-    whole = F.when(path.rlike(LICENSE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    whole = F.when(path.rlike(LICENSE_FILE) | (unnamed & (F.length(text) >= LEAST_TEXT) & text.rlike(LICENSE_TEXT)), F.array(text)).otherwise(F.array().cast("array<string>"))
     paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
     parts = F.concat(ranked(3, whole), ranked(2, speaking(F.array(header))), ranked(1, speaking(paragraphs)), ranked(0, speaking(lines)))
     return F.when(text.rlike(NOTICE), parts)
 
 
-def find_licenses(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def find_licenses(files: DataFrame, templates: dict[str, str] | None = None, unnamed: Column | None = None) -> DataFrame:
     """Rows (doc_id, path, license, cosine, origin), one for each file.
 
     ``files`` has doc_id, path and text. ``origin`` is the file itself (own), the
     directory that the licence comes from, or null where there is none. Of
     several notices of a size the closest to a template counts, and of several licence files in a
     directory likewise; names break ties. A tag in the text goes before all notices. Null paths inherit nothing. Files are told apart
-    by doc_id and path; repeated rows stay."""
-    matched = notices(files, templates)
+    by doc_id and path; repeated rows stay.
+
+    A licence file is known by its name. Where ``unnamed`` holds, the path has no real
+    file name, and a text that is nothing but a licence is the licence file of its directory."""
+    unnamed = F.lit(False) if unnamed is None else F.coalesce(unnamed, F.lit(False))
+    matched = notices(files, templates, unnamed)
     names = sorted(templates or {name for name, _ in all_templates()})
     tagged = files.select("doc_id", "path", declared(F.col("text"), names).alias("license")).filter("license is not null").select(
-        "doc_id", "path", F.lit(4).alias("rank"), "license", F.lit(1.0).alias("cosine"))
+        "doc_id", "path", F.lit(4).alias("rank"), "license", F.lit(1.0).alias("cosine"), F.lit(False).alias("unnamed"))
     own = (
-        files.select("doc_id", "path", F.explode(_parts(F.col("path"), F.col("text"))).alias("part"))
-        .select("doc_id", "path", "part.rank", _digest(F.col("part.text")).alias("notice")).join(matched, "notice")
+        files.select("doc_id", "path", unnamed.alias("unnamed"), F.explode(_parts(F.col("path"), F.col("text"), unnamed)).alias("part"))
+        .select("doc_id", "path", "unnamed", "part.rank", _digest(F.col("part.text")).alias("notice")).join(matched, "notice")
         .drop("notice").unionByName(tagged)
-        .filter((F.col("rank") == 0) | (F.col("cosine") >= MIN_LARGE)).groupBy("doc_id", "path").agg(F.max(F.struct("rank", "cosine", "license")).alias("best"))
-        .select("doc_id", "path", F.struct("best.cosine", "best.license").alias("own"))
+        .filter((F.col("rank") == 0) | (F.col("cosine") >= MIN_LARGE)).groupBy("doc_id", "path").agg(
+            F.max(F.struct("rank", "cosine", "license")).alias("best"),
+            F.bool_or(F.col("unnamed") & (F.col("rank") == 3) & (F.col("cosine") >= MIN_WHOLE)).alias("whole"))
+        .select("doc_id", "path", F.struct("best.cosine", "best.license").alias("own"), "whole")
     )
     folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).otherwise("")
-    given = own.filter(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("above")).agg(F.max("own").alias("given"))
+    given = own.filter(F.col("path").rlike(LICENSE_FILE) | F.col("whole")).groupBy(folder.alias("above")).agg(F.max("own").alias("given"))
     folders = files.filter("path is not null").select(folder.alias("folder")).distinct()
     parts = F.split("folder", "/")
     above = folders.select("folder", F.explode(
